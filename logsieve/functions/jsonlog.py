@@ -56,6 +56,8 @@ _JSON_WS = " \t\n\r"
 
 # A decimal number written as text: optional sign, digits, optional fraction.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# How the parser writes a JSON number with a fraction when it is large or tiny.
+_EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
 
 # Routing statuses, in the order they are tested.
 EMPTY, MALFORMED, ERROR, MISSING_COMMON, UNROUTED, OK = (
@@ -110,13 +112,16 @@ def routing_status(text: Column, parsed: Column) -> Column:
 def as_long(text: Column) -> Column:
     """Coerce a text leaf to a long, 0 when missing or not a number.
 
-    Decimal text (sign, digits, optional fraction) is truncated toward zero;
-    anything else, and values outside the long range, give 0.
+    Decimal text (sign, digits, optional fraction) is truncated toward zero
+    from its own digits.  The parser writes large or tiny JSON numbers with a
+    fraction in exponent form (``1.77264007037725E12``); those go through a
+    wide decimal and are truncated the same way.  Anything else, and values
+    outside the long range, give 0.
     """
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(_DECIMAL_TEXT), F.coalesce(whole.try_cast("bigint"), F.lit(0))).otherwise(
-        F.lit(0)
-    ).cast("bigint")
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
+    value = F.when(text.rlike(_DECIMAL_TEXT), whole).when(text.rlike(_EXPONENT_TEXT), scaled)
+    return F.coalesce(value, F.lit(0)).cast("bigint")
 
 
 def encode_json(*cols: Column) -> Column:

@@ -24,8 +24,13 @@ from pyspark.sql import functions as F
 from logsieve.functions import blocks as B
 from logsieve.functions import jsonlog as J
 
-LOG = F.col("log")
-_OK = F.col("status") == J.OK
+
+def _log() -> Column:
+    return F.col("log")
+
+
+def _ok() -> Column:
+    return F.col("status") == J.OK
 
 
 def error_logs(parsed: DataFrame) -> DataFrame:
@@ -46,27 +51,27 @@ def non_error_logs(parsed: DataFrame) -> DataFrame:
 def common_fields(parsed: DataFrame) -> DataFrame:
     """The renamed common block and the log time of every non-error log."""
     return parsed.where(F.col("status").isin(J.OK, J.UNROUTED)).select(
-        "partition", "offset", *B.common_block(LOG), B.log_ts(LOG)
+        "partition", "offset", *B.common_block(_log()), B.log_ts(_log())
     )
 
 
 def page_views(parsed: DataFrame) -> DataFrame:
     """One 16-column row per valid log with a page."""
-    return parsed.where(_OK & LOG["page"].isNotNull()).select(*B.page_view_columns(LOG))
+    return parsed.where(_ok() & _log()["page"].isNotNull()).select(*B.page_view_columns(_log()))
 
 
 def _elements(parsed: DataFrame, array: str) -> DataFrame:
     """Non-null elements of an array of valid page logs, with their position."""
     return (
-        parsed.where(_OK & LOG["page"].isNotNull() & (F.size(LOG[array]) > 0))
-        .select("log", F.posexplode(LOG[array]).alias("element_index", "element"))
+        parsed.where(_ok() & _log()["page"].isNotNull() & (F.size(_log()[array]) > 0))
+        .select("log", F.posexplode(_log()[array]).alias("element_index", "element"))
         .where(F.col("element").isNotNull())
     )
 
 
 def page_displays(parsed: DataFrame) -> DataFrame:
     """One 21-column row per impression of a valid page log."""
-    return _elements(parsed, "displays").select(*B.display_columns(LOG, F.col("element")))
+    return _elements(parsed, "displays").select(*B.display_columns(_log(), F.col("element")))
 
 
 def page_actions(parsed: DataFrame, with_action_ts: bool = False) -> DataFrame:
@@ -75,7 +80,7 @@ def page_actions(parsed: DataFrame, with_action_ts: bool = False) -> DataFrame:
     ``with_action_ts`` appends the action's own time as ``action_ts``.
     """
     element = F.col("element")
-    cols = B.action_columns(LOG, element)
+    cols = B.action_columns(_log(), element)
     if with_action_ts:
         cols.append(J.as_long(element["ts"]).alias("action_ts"))
     return _elements(parsed, "actions").select(*cols)
@@ -83,7 +88,7 @@ def page_actions(parsed: DataFrame, with_action_ts: bool = False) -> DataFrame:
 
 def app_starts(parsed: DataFrame) -> DataFrame:
     """One 15-column row per valid log with a start, page or not."""
-    return parsed.where(_OK & LOG["start"].isNotNull()).select(*B.start_columns(LOG))
+    return parsed.where(_ok() & _log()["start"].isNotNull()).select(*B.start_columns(_log()))
 
 
 def reject_quarantine(parsed: DataFrame) -> DataFrame:
@@ -116,19 +121,20 @@ def _none() -> Column:
 
 def _element_routes(array: str, topic: str, columns) -> Column:
     """Routes of the non-null elements of one array, keeping their positions."""
-    indexed = F.transform(LOG[array], lambda x, i: F.struct(x.alias("e"), i.alias("i")))
+    indexed = F.transform(_log()[array], lambda x, i: F.struct(x.alias("e"), i.alias("i")))
     kept = F.filter(indexed, lambda s: s["e"].isNotNull())
-    return F.transform(kept, lambda s: _route(topic, J.encode_json(*columns(LOG, s["e"])), s["i"]))
+    return F.transform(kept, lambda s: _route(topic, J.encode_json(*columns(_log(), s["e"])), s["i"]))
 
 
-def split_routes(status: Column = F.col("status"), text: Column = F.col("text")) -> Column:
+def split_routes() -> Column:
     """Array of ``(topic, value, element_index, reject_reason)`` for one parsed log.
 
     Every branch falls back to an empty array, because ``concat`` of arrays is
     null as soon as one part is null.
     """
+    status, text = F.col("status"), F.col("text")
     ok = status == J.OK
-    has_page = ok & LOG["page"].isNotNull()
+    has_page = ok & _log()["page"].isNotNull()
 
     def when(cond: Column, routes: Column) -> Column:
         return F.when(cond, routes).otherwise(_none())
@@ -136,10 +142,10 @@ def split_routes(status: Column = F.col("status"), text: Column = F.col("text"))
     return F.concat(
         when(status == J.ERROR, F.array(_route(B.ERROR_TOPIC, text))),
         when(status.isin(*J.REJECT_STATUSES), F.array(_route(B.REJECT_TOPIC, text, 0, status))),
-        when(has_page, F.array(_route(B.PAGE_TOPIC, J.encode_json(*B.page_view_columns(LOG))))),
-        when(has_page & (F.size(LOG["displays"]) > 0), _element_routes("displays", B.DISPLAY_TOPIC, B.display_columns)),
-        when(has_page & (F.size(LOG["actions"]) > 0), _element_routes("actions", B.ACTION_TOPIC, B.action_columns)),
-        when(ok & LOG["start"].isNotNull(), F.array(_route(B.START_TOPIC, J.encode_json(*B.start_columns(LOG))))),
+        when(has_page, F.array(_route(B.PAGE_TOPIC, J.encode_json(*B.page_view_columns(_log()))))),
+        when(has_page & (F.size(_log()["displays"]) > 0), _element_routes("displays", B.DISPLAY_TOPIC, B.display_columns)),
+        when(has_page & (F.size(_log()["actions"]) > 0), _element_routes("actions", B.ACTION_TOPIC, B.action_columns)),
+        when(ok & _log()["start"].isNotNull(), F.array(_route(B.START_TOPIC, J.encode_json(*B.start_columns(_log()))))),
     )
 
 
