@@ -5,14 +5,14 @@ of one array element or of ``start``, and the log's ``ts``.  The blocks are
 defined once and shared by the single-output queries and by the one-pass
 split, so both always produce the same columns in the same order.
 
-``p`` is the parsed log struct (see :mod:`logsieve.functions.jsonlog`).
+Blocks are SQL expressions over ``p``, the name of the parsed log struct (see
+:mod:`logsieve.functions.jsonlog`).  Building the wide projections as SQL text
+keeps plan construction to a few calls, whatever the number of columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-
-from logsieve.functions.jsonlog import as_long
+from logsieve.functions.jsonlog import long_sql
 
 # Output topics of the split.
 PAGE_TOPIC = "DWD_PAGE_LOG_TOPIC"
@@ -77,52 +77,75 @@ START_FIELDS = [
 ]
 
 
-def common_block(p: Column, order: list[str] | None = None) -> list[Column]:
-    cols = {out: p["common"][src].alias(out) for out, src in COMMON_FIELDS}
-    return [cols[name] for name in (order or [out for out, _ in COMMON_FIELDS])]
+Pair = tuple[str, str]
+
+
+def _leaf(path: str, field: str) -> str:
+    return f"{path}.`{field}`"
 
 
-def page_block(p: Column) -> list[Column]:
+def common_block(p: str, order: list[str] | None = None) -> list[Pair]:
+    cols = {out: _leaf(f"{p}.common", src) for out, src in COMMON_FIELDS}
+    return [(name, cols[name]) for name in (order or [out for out, _ in COMMON_FIELDS])]
+
+
+def page_block(p: str) -> list[Pair]:
     out = []
     for name, src in PAGE_FIELDS:
-        leaf = p["page"][src]
-        out.append((as_long(leaf) if name == "during_time" else leaf).alias(name))
+        leaf = _leaf(f"{p}.page", src)
+        out.append((name, long_sql(leaf) if name == "during_time" else leaf))
     return out
 
 
-def log_ts(p: Column) -> Column:
-    return as_long(p["ts"]).alias("ts")
+def log_ts(p: str) -> Pair:
+    return ("ts", long_sql(f"{p}.ts"))
 
 
-def page_view_columns(p: Column) -> list[Column]:
+def page_view_columns(p: str) -> list[Pair]:
     """16 columns: common, page, ts."""
     return common_block(p) + page_block(p) + [log_ts(p)]
 
 
-def display_columns(p: Column, element: Column) -> list[Column]:
+def display_columns(p: str, element: str) -> list[Pair]:
     """21 columns: common (brand last), page, the impression, ts."""
     return (
         common_block(p, DISPLAY_COMMON_ORDER)
         + page_block(p)
-        + [element[src].alias(name) for name, src in DISPLAY_FIELDS]
+        + [(name, _leaf(element, src)) for name, src in DISPLAY_FIELDS]
         + [log_ts(p)]
     )
 
 
-def action_columns(p: Column, element: Column) -> list[Column]:
-    """19 columns: common, page, the action, and the log's (not the action's) ts."""
-    return (
+def action_columns(p: str, element: str, with_action_ts: bool = False) -> list[Pair]:
+    """19 columns: common, page, the action, and the log's (not the action's) ts.
+
+    ``with_action_ts`` appends the action's own time as ``action_ts``.
+    """
+    cols = (
         common_block(p)
         + page_block(p)
-        + [element[src].alias(name) for name, src in ACTION_FIELDS]
+        + [(name, _leaf(element, src)) for name, src in ACTION_FIELDS]
         + [log_ts(p)]
     )
+    if with_action_ts:
+        cols.append(("action_ts", long_sql(_leaf(element, "ts"))))
+    return cols
 
 
-def start_columns(p: Column) -> list[Column]:
+def start_columns(p: str) -> list[Pair]:
     """15 columns: common, entry and splash-ad timings, ts."""
     start = [
-        (as_long(p["start"][src]) if is_long else p["start"][src]).alias(name)
+        (name, long_sql(_leaf(f"{p}.start", src)) if is_long else _leaf(f"{p}.start", src))
         for name, src, is_long in START_FIELDS
     ]
     return common_block(p) + start + [log_ts(p)]
+
+
+def select_list(cols: list[Pair]) -> list[str]:
+    """The columns as ``selectExpr`` items."""
+    return [f"{expr} AS `{name}`" for name, expr in cols]
+
+
+def json_object_sql(cols: list[Pair]) -> str:
+    """A JSON object keyed by column name; null columns are left out."""
+    return "to_json(named_struct(" + ", ".join(f"'{name}', {expr}" for name, expr in cols) + "))"

@@ -55,9 +55,9 @@ JSON_OPTIONS = {
 _JSON_WS = " \t\n\r"
 
 # A decimal number written as text: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = "^[+-]?[0-9]+([.][0-9]+)?$"
 # How the parser writes a JSON number with a fraction when it is large or tiny.
-_EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
+_EXPONENT_TEXT = "^[+-]?[0-9]+([.][0-9]+)?[eE][+-]?[0-9]+$"
 
 # Routing statuses, in the order they are tested.
 EMPTY, MALFORMED, ERROR, MISSING_COMMON, UNROUTED, OK = (
@@ -75,9 +75,13 @@ def parse_log(text: Column, schema: str = LOG_SCHEMA) -> Column:
     return F.from_json(text, schema, JSON_OPTIONS)
 
 
-def is_blank(text: Column) -> Column:
-    """True for null text or text made only of white space."""
-    return text.isNull() | text.rlike(r"^\s*$")
+def is_blank(text: Column, parsed: Column) -> Column:
+    """True for null text or text made only of white space.
+
+    The parse already returns null for null text and JSON white space, so the
+    pattern only runs on the few rows the parse flagged.
+    """
+    return parsed.isNull() | (parsed["_corrupt_record"].isNotNull() & text.rlike(r"^\s*$"))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -99,7 +103,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 def routing_status(text: Column, parsed: Column) -> Column:
     """One status per message; the first rule that applies wins."""
     return (
-        F.when(is_blank(text), F.lit(EMPTY))
+        F.when(is_blank(text, parsed), F.lit(EMPTY))
         .when(~is_json_object(text, parsed), F.lit(MALFORMED))
         .when(parsed["err"].isNotNull(), F.lit(ERROR))
         .when(parsed["_corrupt_record"].isNotNull(), F.lit(MALFORMED))
@@ -109,8 +113,8 @@ def routing_status(text: Column, parsed: Column) -> Column:
     )
 
 
-def as_long(text: Column) -> Column:
-    """Coerce a text leaf to a long, 0 when missing or not a number.
+def long_sql(x: str) -> str:
+    """SQL that coerces the text leaf ``x`` to a long, 0 when missing or not a number.
 
     Decimal text (sign, digits, optional fraction) is truncated toward zero
     from its own digits.  The parser writes large or tiny JSON numbers with a
@@ -118,12 +122,13 @@ def as_long(text: Column) -> Column:
     wide decimal and are truncated the same way.  Anything else, and values
     outside the long range, give 0.
     """
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
-    value = F.when(text.rlike(_DECIMAL_TEXT), whole).when(text.rlike(_EXPONENT_TEXT), scaled)
-    return F.coalesce(value, F.lit(0)).cast("bigint")
+    return (
+        f"CAST(coalesce(CASE WHEN {x} RLIKE '{_DECIMAL_TEXT}' "
+        f"THEN try_cast(regexp_extract({x}, '^([+-]?[0-9]+)', 1) AS BIGINT) "
+        f"WHEN {x} RLIKE '{_EXPONENT_TEXT}' THEN try_cast(try_cast({x} AS DECIMAL(38,18)) AS BIGINT) END, 0) AS BIGINT)"
+    )
 
 
-def encode_json(*cols: Column) -> Column:
-    """A JSON object keyed by column name; null columns are left out."""
-    return F.to_json(F.struct(*cols))
+def as_long(x: str) -> Column:
+    """:func:`long_sql` as a column."""
+    return F.expr(long_sql(x))

@@ -72,15 +72,14 @@ def json_string_fields(df: DataFrame) -> DataFrame:
 def json_long_fields(df: DataFrame) -> DataFrame:
     """Log time and the four durations of each valid log, coerced to longs."""
     parsed = parse_messages(df, keep=["partition", "offset"]).where(F.col("status") == J.OK)
-    log = F.col("log")
 
-    def from_struct(struct: str, leaf: str) -> Column:
-        return F.when(log[struct].isNotNull(), J.as_long(log[struct][leaf])).alias(leaf)
+    def from_struct(struct: str, leaf: str) -> str:
+        return f"CASE WHEN log.{struct} IS NOT NULL THEN {J.long_sql(f'log.{struct}.{leaf}')} END AS {leaf}"
 
-    return parsed.select(
+    return parsed.selectExpr(
         "partition",
         "offset",
-        J.as_long(log["ts"]).alias("ts"),
+        f"{J.long_sql('log.ts')} AS ts",
         from_struct("page", "during_time"),
         from_struct("start", "loading_time"),
         from_struct("start", "open_ad_ms"),

@@ -50,14 +50,14 @@ def non_error_logs(parsed: DataFrame) -> DataFrame:
 
 def common_fields(parsed: DataFrame) -> DataFrame:
     """The renamed common block and the log time of every non-error log."""
-    return parsed.where(F.col("status").isin(J.OK, J.UNROUTED)).select(
-        "partition", "offset", *B.common_block(_log()), B.log_ts(_log())
+    return parsed.where(F.col("status").isin(J.OK, J.UNROUTED)).selectExpr(
+        "partition", "offset", *B.select_list(B.common_block("log") + [B.log_ts("log")])
     )
 
 
 def page_views(parsed: DataFrame) -> DataFrame:
     """One 16-column row per valid log with a page."""
-    return parsed.where(_ok() & _log()["page"].isNotNull()).select(*B.page_view_columns(_log()))
+    return parsed.where(_ok() & _log()["page"].isNotNull()).selectExpr(*B.select_list(B.page_view_columns("log")))
 
 
 def _elements(parsed: DataFrame, array: str) -> DataFrame:
@@ -71,7 +71,7 @@ def _elements(parsed: DataFrame, array: str) -> DataFrame:
 
 def page_displays(parsed: DataFrame) -> DataFrame:
     """One 21-column row per impression of a valid page log."""
-    return _elements(parsed, "displays").select(*B.display_columns(_log(), F.col("element")))
+    return _elements(parsed, "displays").selectExpr(*B.select_list(B.display_columns("log", "element")))
 
 
 def page_actions(parsed: DataFrame, with_action_ts: bool = False) -> DataFrame:
@@ -79,16 +79,13 @@ def page_actions(parsed: DataFrame, with_action_ts: bool = False) -> DataFrame:
 
     ``with_action_ts`` appends the action's own time as ``action_ts``.
     """
-    element = F.col("element")
-    cols = B.action_columns(_log(), element)
-    if with_action_ts:
-        cols.append(J.as_long(element["ts"]).alias("action_ts"))
-    return _elements(parsed, "actions").select(*cols)
+    cols = B.action_columns("log", "element", with_action_ts)
+    return _elements(parsed, "actions").selectExpr(*B.select_list(cols))
 
 
 def app_starts(parsed: DataFrame) -> DataFrame:
     """One 15-column row per valid log with a start, page or not."""
-    return parsed.where(_ok() & _log()["start"].isNotNull()).select(*B.start_columns(_log()))
+    return parsed.where(_ok() & _log()["start"].isNotNull()).selectExpr(*B.select_list(B.start_columns("log")))
 
 
 def reject_quarantine(parsed: DataFrame) -> DataFrame:
@@ -106,47 +103,46 @@ def reject_quarantine(parsed: DataFrame) -> DataFrame:
 _ROUTE = "STRUCT<topic:STRING, value:STRING, element_index:INT, reject_reason:STRING>"
 
 
-def _route(topic: str, value: Column, index: Column | int = 0, reason: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(topic).alias("topic"),
-        value.alias("value"),
-        (index if isinstance(index, Column) else F.lit(index)).cast("int").alias("element_index"),
-        (reason if reason is not None else F.lit(None).cast("string")).alias("reject_reason"),
+def _route_sql(topic: str, value: str, index: str = "0", reason: str = "CAST(NULL AS STRING)") -> str:
+    return (
+        f"named_struct('topic', '{topic}', 'value', {value}, "
+        f"'element_index', CAST({index} AS INT), 'reject_reason', {reason})"
     )
 
 
-def _none() -> Column:
-    return F.array().cast(f"ARRAY<{_ROUTE}>")
-
-
-def _element_routes(array: str, topic: str, columns) -> Column:
+def _element_routes_sql(array: str, topic: str, columns) -> str:
     """Routes of the non-null elements of one array, keeping their positions."""
-    indexed = F.transform(_log()[array], lambda x, i: F.struct(x.alias("e"), i.alias("i")))
-    kept = F.filter(indexed, lambda s: s["e"].isNotNull())
-    return F.transform(kept, lambda s: _route(topic, J.encode_json(*columns(_log(), s["e"])), s["i"]))
+    value = B.json_object_sql(columns("log", "s.e"))
+    return (
+        f"transform(filter(transform(log.{array}, (x, i) -> named_struct('e', x, 'i', i)), s -> s.e IS NOT NULL), "
+        f"s -> {_route_sql(topic, value, 's.i')})"
+    )
 
 
-def split_routes() -> Column:
-    """Array of ``(topic, value, element_index, reject_reason)`` for one parsed log.
+def split_routes_sql() -> str:
+    """SQL for the array of ``(topic, value, element_index, reject_reason)`` of one parsed log.
 
     Every branch falls back to an empty array, because ``concat`` of arrays is
     null as soon as one part is null.
     """
-    status, text = F.col("status"), F.col("text")
-    ok = status == J.OK
-    has_page = ok & _log()["page"].isNotNull()
-
-    def when(cond: Column, routes: Column) -> Column:
-        return F.when(cond, routes).otherwise(_none())
-
-    return F.concat(
-        when(status == J.ERROR, F.array(_route(B.ERROR_TOPIC, text))),
-        when(status.isin(*J.REJECT_STATUSES), F.array(_route(B.REJECT_TOPIC, text, 0, status))),
-        when(has_page, F.array(_route(B.PAGE_TOPIC, J.encode_json(*B.page_view_columns(_log()))))),
-        when(has_page & (F.size(_log()["displays"]) > 0), _element_routes("displays", B.DISPLAY_TOPIC, B.display_columns)),
-        when(has_page & (F.size(_log()["actions"]) > 0), _element_routes("actions", B.ACTION_TOPIC, B.action_columns)),
-        when(ok & _log()["start"].isNotNull(), F.array(_route(B.START_TOPIC, J.encode_json(*B.start_columns(_log()))))),
-    )
+    none = f"CAST(array() AS ARRAY<{_ROUTE}>)"
+    ok = f"status = '{J.OK}'"
+    page = f"{ok} AND log.page IS NOT NULL"
+    rejects = ", ".join(f"'{s}'" for s in J.REJECT_STATUSES)
+    branches = [
+        (f"status = '{J.ERROR}'", f"array({_route_sql(B.ERROR_TOPIC, 'text')})"),
+        (f"status IN ({rejects})", f"array({_route_sql(B.REJECT_TOPIC, 'text', '0', 'status')})"),
+        (page, f"array({_route_sql(B.PAGE_TOPIC, B.json_object_sql(B.page_view_columns('log')))})"),
+        (f"{page} AND size(log.displays) > 0", _element_routes_sql("displays", B.DISPLAY_TOPIC, B.display_columns)),
+        (f"{page} AND size(log.actions) > 0", _element_routes_sql("actions", B.ACTION_TOPIC, B.action_columns)),
+        (f"{ok} AND log.start IS NOT NULL",
+         f"array({_route_sql(B.START_TOPIC, B.json_object_sql(B.start_columns('log')))})"),
+    ]
+    return "concat(" + ", ".join(f"CASE WHEN {c} THEN {r} ELSE {none} END" for c, r in branches) + ")"
+
+
+def split_routes() -> Column:
+    return F.expr(split_routes_sql())
 
 
 SPLIT_COLUMNS = ["topic", "value", "src_topic", "src_partition", "src_offset", "element_index", "reject_reason"]

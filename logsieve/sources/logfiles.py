@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.sources.topics import stream_reader
+from logsieve.sources.topics import spread_input, stream_reader
 
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
 RAW_TOPIC = "ODS_BASE_LOG"
@@ -36,7 +36,7 @@ def lines_to_messages(lines: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread_input(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
 def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:

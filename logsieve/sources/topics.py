@@ -26,13 +26,28 @@ TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "t
 KAFKA_EARLIEST, KAFKA_LATEST = -2, -1
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Give a batch read at least one partition per core.
+
+    A topic stored as a few large, unsplittable row groups would otherwise be
+    parsed by a few tasks while the other cores idle.  Large inputs already
+    have far more splits than cores and are left as they are, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """Batch read of an offline topic (Parquet), optionally one topic only.
 
     The topic filter reaches the Parquet scan as a pushed filter.
     """
     df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-    return df.where(F.col("topic") == topic) if topic is not None else df
+    df = df.where(F.col("topic") == topic) if topic is not None else df
+    return spread_input(df)
 
 
 def stream_reader(spark: SparkSession, path: str, schema: str):
