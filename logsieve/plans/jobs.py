@@ -38,12 +38,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, table_path(tables_dir, "ods_base_log"))
+def raw_topic(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The raw topic; ``spread`` for reads that go straight into the parse."""
+    return read_topic(spark, table_path(tables_dir, "ods_base_log"), spread=spread)
 
 
 def parsed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.parse_messages(raw_topic(spark, tables_dir))
+    return parse.parse_messages(raw_topic(spark, tables_dir, spread=True))
 
 
 def base_ledger(spark: SparkSession, tables_dir: str, *appended: str) -> DataFrame:
@@ -70,23 +71,23 @@ def record_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.parse_logs(raw_topic(spark, tables_dir))
+    return parse.parse_logs(raw_topic(spark, tables_dir, spread=True))
 
 
 def json_object_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.json_object_fields(raw_topic(spark, tables_dir))
+    return parse.json_object_fields(raw_topic(spark, tables_dir, spread=True))
 
 
 def json_string_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.json_string_fields(raw_topic(spark, tables_dir))
+    return parse.json_string_fields(raw_topic(spark, tables_dir, spread=True))
 
 
 def json_long_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.json_long_fields(raw_topic(spark, tables_dir))
+    return parse.json_long_fields(raw_topic(spark, tables_dir, spread=True))
 
 
 def json_array_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.json_array_elements(raw_topic(spark, tables_dir))
+    return parse.json_array_elements(raw_topic(spark, tables_dir, spread=True))
 
 
 def error_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +155,8 @@ def log_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = log_file_ingest(spark, tables_dir)
+    lines = logfiles.read_lines(spark, table_path(tables_dir, "raw_log_lines"), spread=True)
+    messages = logfiles.lines_to_messages(lines)
     parsed = parse.parse_messages(messages, keep=["src_file", "src_line"])
     return routes.split_logs(parsed, source=[("src_file", "src_file"), ("src_line", "src_line")])
 
@@ -180,7 +182,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_scan_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill read: offset 100 onwards in even partitions, everything in odd ones."""
-    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC)
+    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC, spread=True)
     start = F.when(F.col("partition") % 2 == 0, F.lit(BACKFILL_START).cast("bigint"))
     return from_offsets(topic, start).select(*TOPIC_COLUMNS)
 
@@ -229,7 +231,7 @@ def resume_split(spark: SparkSession, tables_dir: str, group_id: str = MAIN_GROU
     work = run_dir(spark, "resume")
     ledger = base_ledger(spark, tables_dir)
     starts = _group_starts(spark, tables_dir, group_id).select("topic", "partition", "start_offset")
-    batch = offsets.resume_rows(raw_topic(spark, tables_dir), starts.withColumn("group_id", F.lit(group_id))).select(
+    batch = offsets.resume_rows(raw_topic(spark, tables_dir, spread=True), starts.withColumn("group_id", F.lit(group_id))).select(
         *TOPIC_COLUMNS
     )
     run_seq = offsets.next_run_seq(ledger, group_id)
@@ -271,7 +273,7 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_since_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewind to the replay time: record the rewound starts, then split from them."""
     work = run_dir(spark, "replay_time")
-    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC)
+    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC, spread=True)
     target = offsets.offsets_for_timestamp(topic, _replay_time())
     ledger = base_ledger(spark, tables_dir)
     ledger_path = os.path.join(work, "ledger")

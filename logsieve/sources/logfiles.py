@@ -35,8 +35,10 @@ def lines_to_messages(lines: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     return cleaned.where(~F.col("value").rlike(r"^\s*$"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spread_input(spark.read.schema(LINE_SCHEMA).parquet(path))
+def read_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Line records; ``spread`` asks for at least one partition per core."""
+    df = spark.read.schema(LINE_SCHEMA).parquet(path)
+    return spread_input(df) if spread else df
 
 
 def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -40,14 +40,15 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, topic: str | None = None, spread: bool = False) -> DataFrame:
     """Batch read of an offline topic (Parquet), optionally one topic only.
 
-    The topic filter reaches the Parquet scan as a pushed filter.
+    The topic filter reaches the Parquet scan as a pushed filter.  ``spread``
+    asks for at least one partition per core, for reads that feed the parse.
     """
     df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
     df = df.where(F.col("topic") == topic) if topic is not None else df
-    return spread_input(df)
+    return spread_input(df) if spread else df
 
 
 def stream_reader(spark: SparkSession, path: str, schema: str):
