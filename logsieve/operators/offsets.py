@@ -169,18 +169,26 @@ def next_run_seq(ledger: DataFrame, group_id: str) -> Column:
 # --- where consumers start --------------------------------------------------------
 
 
-def start_positions(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> DataFrame:
+def partition_bounds(topic_df: DataFrame) -> DataFrame:
+    """Earliest and end offset of each topic partition."""
+    return topic_df.groupBy("topic", "partition").agg(
+        F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("end_offset")
+    )
+
+
+def start_positions(
+    topic_df: DataFrame, ledger: DataFrame, groups: DataFrame, bounds: DataFrame | None = None
+) -> DataFrame:
     """Start offset of every group and partition of its topic on restart.
 
     A group with commits resumes each partition at its restored position, or
     at the earliest offset where the partition has none.  A group with no
     commits starts at the end offset for ``latest`` and at the earliest offset
     for ``earliest``.  Columns: ``group_id, topic, partition, start_offset,
-    earliest_offset, end_offset``.
+    earliest_offset, end_offset``.  ``bounds`` may pass precomputed
+    :func:`partition_bounds` of ``topic_df``.
     """
-    bounds = topic_df.groupBy("topic", "partition").agg(
-        F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("end_offset")
-    )
+    bounds = partition_bounds(topic_df) if bounds is None else bounds
     restored = committed_positions(ledger)
     active = ledger.select("topic", "group_id").distinct().withColumn("has_commits", F.lit(True))
     g = groups.select("group_id", "topic", "auto_offset_reset").join(active, ["topic", "group_id"], "left")
@@ -215,28 +223,19 @@ def topic_resume(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> D
 def consumer_lag(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> DataFrame:
     """Distinct offsets at or after each group's position, per group and partition.
 
-    Offsets are made distinct first (one even shuffle on the full identity),
-    then joined to the small table of starts and counted with map-side partial
-    counts.
+    The topic is scanned once: its offsets are made distinct (one even shuffle
+    on the full identity), the partition bounds come from those, and the
+    small table of starts is joined back and counted with map-side partial
+    counts.  Every partition has offsets, so every group and partition keeps
+    a row, with lag 0 where nothing is left to read.
     """
-    starts = start_positions(topic_df, ledger, groups)
-    offsets = _distinct_offsets(topic_df)
-    unread = (
-        offsets.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("start_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
-    return (
-        starts.join(unread, ["group_id", "topic", "partition"], "left")
-        .select(
-            "group_id",
-            "partition",
-            F.col("start_offset").alias("position"),
-            "end_offset",
-            F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag"),
-        )
-    )
+    distinct = _distinct_offsets(topic_df)
+    starts = start_positions(topic_df, ledger, groups, bounds=partition_bounds(distinct))
+    joined = distinct.join(starts.select("group_id", "topic", "partition", "start_offset", "end_offset"),
+                           ["topic", "partition"])
+    return joined.groupBy("group_id", "partition", "start_offset", "end_offset").agg(
+        F.count(F.when(F.col("offset") >= F.col("start_offset"), 1)).alias("lag")
+    ).select("group_id", "partition", F.col("start_offset").alias("position"), "end_offset", "lag")
 
 
 # --- commits ----------------------------------------------------------------------
