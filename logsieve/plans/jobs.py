@@ -310,8 +310,15 @@ def keyed_split(parsed: DataFrame) -> DataFrame:
 
 
 def publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages in one folder per topic and partition.
+
+    A rebalance on (topic, partition) gathers each partition's messages into
+    few files; adaptive execution splits a partition that a hot device fills
+    and merges small ones, so no task holds a whole hot key.
+    """
     out = os.path.join(run_dir(spark, "publish_keyed"), "topics")
-    keyed_split(parsed_topic(spark, tables_dir)).write.mode("append").partitionBy("topic", "partition").parquet(out)
+    keyed = keyed_split(parsed_topic(spark, tables_dir)).hint("rebalance", "topic", "partition")
+    keyed.write.mode("append").partitionBy("topic", "partition").parquet(out)
     return spark.read.parquet(out).select("topic", "key", "value", F.col("partition").cast("int"))
 
 
