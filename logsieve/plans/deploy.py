@@ -1,0 +1,69 @@
+"""The live deployment: the streaming split between Kafka topics.
+
+The job resumes a consumer group from the offset ledger, splits every batch
+of the raw topic, sends the rows to their output topics with full
+acknowledgement and only then appends the batch's end offsets to the ledger.
+An existing checkpoint takes precedence over the ledger, as the Kafka source
+documents; the ledger seeds a new checkpoint and records every run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logsieve.operators.offsets import next_run_seq, restore_offsets
+from logsieve.sinks.ledger import read_ledger
+from logsieve.sources.topics import KAFKA_EARLIEST, kafka_source_options
+from logsieve.streaming import split_stream as S
+
+
+def kafka_starting_offsets(
+    ledger: DataFrame, topic: str, group_id: str, partitions: list[int], reset: str = "latest"
+) -> str | dict[int, int]:
+    """Where the group starts: its restored positions, else its reset policy.
+
+    With commits, every partition of the topic is listed (Kafka requires it):
+    restored ones at their position, the others at the earliest offset.  A
+    group without commits starts at ``reset``.  The positions are one row per
+    partition, so bringing them to the driver is bounded by the partition
+    count.
+    """
+    restored = {int(r["partition"]): int(r["offset"]) for r in restore_offsets(ledger, topic, group_id).collect()}
+    if not restored:
+        return reset
+    return {p: restored.get(p, KAFKA_EARLIEST) for p in sorted(set(partitions) | set(restored))}
+
+
+def run_kafka_split(
+    spark: SparkSession,
+    source_servers: str,
+    topic: str,
+    group_id: str,
+    partitions: list[int],
+    checkpoint_path: str,
+    ledger_path: str,
+    output_servers: str,
+    reset: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the split of a Kafka topic into its output topics, committing after each write."""
+    ledger = read_ledger(spark, ledger_path)
+    starting = kafka_starting_offsets(ledger, topic, group_id, partitions, reset)
+    options = kafka_source_options(source_servers, topic, group_id, starting, max_offsets_per_trigger)
+    stream = spark.readStream.format("kafka").options(**options).load()
+    run_seq = spark.range(1).select(next_run_seq(ledger, group_id).alias("r")).first()["r"]
+    return S.start_split_with_commits(
+        spark, stream, S.kafka_output(output_servers), checkpoint_path, ledger_path, group_id, int(run_seq)
+    )
+
+
+def positions_frame(spark: SparkSession, starting: str | dict[int, int], topic: str) -> DataFrame:
+    """The start offsets of a run as rows ``(topic, partition, offset)``, for logging."""
+    if isinstance(starting, str):
+        return spark.createDataFrame([], "topic STRING, partition INT, offset BIGINT")
+    rows = [(topic, p, o) for p, o in sorted(starting.items())]
+    return spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT").withColumn(
+        "offset", F.col("offset").cast("bigint")
+    )

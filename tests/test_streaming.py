@@ -86,8 +86,7 @@ class _CrashAfterWrite(S._CommitAfterWrite):
     """Writes a batch's output, then fails before committing its offsets."""
 
     def __call__(self, batch, epoch_id):
-        rows = S.split_stream(batch)
-        rows.write.mode("overwrite").partitionBy("topic").parquet(f"{self.sink_path}/epoch={epoch_id}")
+        self.output(S.split_stream(batch), epoch_id)
         raise RuntimeError("made-up crash between the output write and the commit")
 
 
@@ -95,7 +94,7 @@ def test_crash_between_write_and_commit_repeats_nothing(spark, scratch, topic_di
     folder, rows = topic_dir
     sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
     stream = read_topic_stream(spark, folder)
-    crashing = stream.writeStream.foreachBatch(_CrashAfterWrite(sink, ledger, "G", 1)).option("checkpointLocation", ckpt)
+    crashing = stream.writeStream.foreachBatch(_CrashAfterWrite(S.folder_output(sink), ledger, "G", 1)).option("checkpointLocation", ckpt)
     q = crashing.trigger(availableNow=True).start()
     with pytest.raises(Exception):
         q.processAllAvailable()
