@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import blocks as B
-from logsieve.operators import counts, delivery, offsets, parse, routes
+from logsieve.operators import counts, delivery, offsets, parse, quality, routes
 from logsieve.session import run_dir
 from logsieve.sinks import ledger as ledger_sink
 from logsieve.sinks import topics as topic_sink
@@ -142,6 +142,10 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.route_counts(log_split(spark, tables_dir))
 
 
+def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clock_skew_report(parsed_topic(spark, tables_dir))
+
+
 def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     once = delivery.distinct_messages(raw_topic(spark, tables_dir))
     return routes.split_logs(parse.parse_messages(once))
