@@ -92,7 +92,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     a wrongly typed field apart from truncated or non-object text.  CASE keeps
     the second scan to the few flagged rows.
     """
-    closes = F.endswith(F.rtrim(text, F.lit(_JSON_WS)), F.lit("}"))
+    closes = F.endswith(text, F.lit("}")) | F.endswith(F.rtrim(text, F.lit(_JSON_WS)), F.lit("}"))
     return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed["_corrupt_record"].isNull(), closes)

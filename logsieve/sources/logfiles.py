@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from logsieve.sources.topics import spread_input, stream_reader
 
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
+
+# The same cleaning in plain SQL over a table raw_log_lines, as an independent check.
+LOG_FILE_INGEST_SQL = """
+WITH no_bom AS (
+  SELECT file_path, line_no,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+  FROM raw_log_lines),
+cleaned AS (
+  SELECT file_path, line_no,
+         CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS value
+  FROM no_bom)
+SELECT 'ODS_BASE_LOG' AS topic, value, file_path AS src_file, line_no AS src_line
+FROM cleaned
+WHERE NOT regexp_matches(value, '^[ \\t\\n\\r\\x0b\\x0c]*$')
+"""
 RAW_TOPIC = "ODS_BASE_LOG"
 
 
