@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.operators.joins import small_table
+
 LEDGER_COLUMNS = ["topic", "group_id", "partition", "from_offset", "until_offset", "run_seq", "batch_id"]
 LEDGER_SCHEMA = (
     "topic STRING, group_id STRING, partition INT, from_offset BIGINT, "
@@ -206,12 +208,12 @@ def start_positions(
 def resume_rows(topic_df: DataFrame, starts: DataFrame) -> DataFrame:
     """Each group's input rows at or after its partition's start, one row per group and input row.
 
-    ``starts`` has one row per group and partition, so it is small and
-    adaptive execution broadcasts it; the topic side is never shuffled.
+    ``starts`` has one row per group and partition; it is measured and
+    broadcast (see :mod:`logsieve.operators.joins`), so the topic side is
+    never shuffled.
     """
-    return topic_df.join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"]).where(
-        F.col("offset") >= F.col("start_offset")
-    )
+    small = small_table(starts.select("group_id", "topic", "partition", "start_offset"))
+    return topic_df.join(small, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
 
 
 def topic_resume(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> DataFrame:
@@ -231,8 +233,8 @@ def consumer_lag(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> D
     """
     distinct = _distinct_offsets(topic_df)
     starts = start_positions(topic_df, ledger, groups, bounds=partition_bounds(distinct))
-    joined = distinct.join(starts.select("group_id", "topic", "partition", "start_offset", "end_offset"),
-                           ["topic", "partition"])
+    small = small_table(starts.select("group_id", "topic", "partition", "start_offset", "end_offset"))
+    joined = distinct.join(small, ["topic", "partition"])
     return joined.groupBy("group_id", "partition", "start_offset", "end_offset").agg(
         F.count(F.when(F.col("offset") >= F.col("start_offset"), 1)).alias("lag")
     ).select("group_id", "partition", F.col("start_offset").alias("position"), "end_offset", "lag")

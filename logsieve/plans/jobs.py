@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions import blocks as B
 from logsieve.operators import counts, delivery, offsets, parse, quality, routes
+from logsieve.operators.joins import small_table
 from logsieve.session import run_dir
 from logsieve.sinks import ledger as ledger_sink
 from logsieve.sinks import topics as topic_sink
@@ -363,9 +364,8 @@ def at_least_once_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = output.select(
         F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset")
     ).distinct().withColumn("has_output", F.lit(1))
-    in_range = msgs.join(
-        commits.select("topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"), ["topic", "partition"]
-    ).where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+    ranges = small_table(commits.select("topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"))
+    in_range = msgs.join(ranges, ["topic", "partition"]).where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
     checked = in_range.join(written, ["topic", "partition", "offset"], "left").groupBy(
         "topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"
     ).agg(F.count(F.lit(1)).alias("messages"), F.count("has_output").alias("messages_written"))

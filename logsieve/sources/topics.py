@@ -15,6 +15,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.operators.joins import small_table
+
 # Kafka's record layout, the schema of every topic source.
 TOPIC_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -117,13 +119,13 @@ def from_offsets(df: DataFrame, starts: dict[int, int] | Column | DataFrame) ->
     ``(topic, partition, start_offset)``.  Partitions without a start are read
     from their earliest offset.  A start inside an offset gap begins at the
     next present offset, since the comparison is on offsets, not positions.
-    A DataFrame of starts is one row per partition: its size is bounded by the
-    partition count, and adaptive execution broadcasts it once measured.
+    A DataFrame of starts is one row per partition: it is measured and
+    broadcast (see :mod:`logsieve.operators.joins`), so the topic is never
+    shuffled by partition.
     """
     if isinstance(starts, DataFrame):
-        return df.join(
-            starts.select("topic", "partition", "start_offset"), ["topic", "partition"], "left"
-        ).where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).select(*df.columns)
+        small = small_table(starts.select("topic", "partition", "start_offset"))
+        return df.join(small, ["topic", "partition"], "left").where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).select(*df.columns)
     if isinstance(starts, dict):
         if not starts:
             return df
