@@ -231,18 +231,20 @@ def resume_split(spark: SparkSession, tables_dir: str, group_id: str = MAIN_GROU
     """Restart the split for a group: restore, split, write, then commit.
 
     Returns the written output and the appended commits, both read back.
-    The commit is appended only after the output write has returned.
+    The commit is derived from the written output itself (every message
+    leaves at least one row there) and appended only after the write has
+    returned, so a position never moves past output that is not durable.
     """
     work = run_dir(spark, "resume")
     ledger = base_ledger(spark, tables_dir)
-    starts = _group_starts(spark, tables_dir, group_id).select("topic", "partition", "start_offset")
-    batch = offsets.resume_rows(raw_topic(spark, tables_dir, spread=True), starts.withColumn("group_id", F.lit(group_id))).select(
-        *TOPIC_COLUMNS
-    )
-    run_seq = offsets.next_run_seq(ledger, group_id)
+    starts = small_table(_group_starts(spark, tables_dir, group_id).select("group_id", "topic", "partition", "start_offset"))
+    batch = offsets.resume_rows(raw_topic(spark, tables_dir, spread=True), starts).select(*TOPIC_COLUMNS)
     out_path, ledger_path = os.path.join(work, "output"), os.path.join(work, "ledger")
     topic_sink.write_topics(routes.split_logs(parse.parse_messages(batch)), out_path, mode="overwrite")
-    commits = offsets.commit_rows(batch, starts, group_id, run_seq, 0)
+    written = _read_split(spark, out_path).select(
+        F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset")
+    )
+    commits = offsets.commit_rows(written, starts, group_id, offsets.next_run_seq(ledger, group_id), 0)
     ledger_sink.append_commits(commits, ledger_path, "resume")
     return _read_split(spark, out_path), ledger_sink.read_ledger(spark, ledger_path)
 
