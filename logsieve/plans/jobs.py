@@ -140,7 +140,7 @@ def log_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.route_counts(log_split(spark, tables_dir))
+    return counts.route_counts_from_parse(parsed_topic(spark, tables_dir))
 
 
 def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
