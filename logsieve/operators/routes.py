@@ -146,6 +146,10 @@ def split_routes() -> Column:
 
 
 SPLIT_COLUMNS = ["topic", "value", "src_topic", "src_partition", "src_offset", "element_index", "reject_reason"]
+SPLIT_SCHEMA = (
+    "topic STRING, value STRING, src_topic STRING, src_partition INT, src_offset BIGINT, "
+    "element_index INT, reject_reason STRING"
+)
 
 
 def split_logs(parsed: DataFrame, source: list[tuple[str, str]] | None = None) -> DataFrame:

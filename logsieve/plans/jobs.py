@@ -34,6 +34,8 @@ AUDIT_GROUP = "ODS_BASE_LOG_AUDIT"
 REPLAY_FROM = "2026-03-05T12:00:00Z"
 BACKFILL_START = 100
 
+POSITIONS_SCHEMA = "topic STRING, group_id STRING, partition INT, offset BIGINT, run_seq BIGINT, batch_id BIGINT"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -57,7 +59,8 @@ def consumer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*routes.SPLIT_COLUMNS)
+    """Split rows written under ``path`` (an empty write reads as no rows)."""
+    return spark.read.schema(routes.SPLIT_SCHEMA).parquet(path).select(*routes.SPLIT_COLUMNS)
 
 
 def _replay_time() -> F.Column:
@@ -202,12 +205,10 @@ def offset_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
 def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of every group, upserted into a positions table in the run folder."""
     out = os.path.join(run_dir(spark, "committed_positions"), "positions")
-    empty = spark.createDataFrame(
-        [], "topic STRING, group_id STRING, partition INT, offset BIGINT, run_seq BIGINT, batch_id BIGINT"
-    )
+    empty = spark.createDataFrame([], POSITIONS_SCHEMA)
     positions = offsets.upsert_positions(empty, base_ledger(spark, tables_dir))
     positions.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("topic", "group_id", "partition", "offset")
+    return spark.read.schema(POSITIONS_SCHEMA).parquet(out).select("topic", "group_id", "partition", "offset")
 
 
 def ledger_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +301,7 @@ def replay_since_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_unkeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "publish_unkeyed"), "topics")
     topic_sink.write_topics(topic_sink.unkeyed_messages(log_split(spark, tables_dir)), out)
-    return spark.read.parquet(out).select("topic", "key", "value")
+    return spark.read.schema("topic STRING, key STRING, value STRING").parquet(out).select("topic", "key", "value")
 
 
 def keyed_split(parsed: DataFrame) -> DataFrame:
@@ -326,7 +327,9 @@ def publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "publish_keyed"), "topics")
     keyed = keyed_split(parsed_topic(spark, tables_dir)).hint("rebalance", "topic", "partition")
     keyed.write.mode("append").partitionBy("topic", "partition").parquet(out)
-    return spark.read.parquet(out).select("topic", "key", "value", F.col("partition").cast("int"))
+    return spark.read.schema("topic STRING, key STRING, value STRING, partition INT").parquet(out).select(
+        "topic", "key", "value", "partition"
+    )
 
 
 # --- streaming -------------------------------------------------------------------------

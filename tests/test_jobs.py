@@ -88,3 +88,25 @@ def test_publish(spark, folder, split_rows):
     for r in keyed:
         if r.key is not None:
             assert seen.setdefault((r.topic, r.key), r.partition) == r.partition
+
+
+def test_restart_at_the_end_reads_and_commits_nothing(spark, data_root, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = os.path.join(data_root, "sf0.001")
+    for t in ["ods_base_log", "raw_log_lines", "consumer_groups"]:
+        pq.write_table(pq.read_table(os.path.join(src, f"{t}.parquet")), os.path.join(scratch, f"{t}.parquet"))
+    ends = {r.partition: r.until_offset for r in jobs.batch_offset_ranges(spark, src).collect()}
+    n = len(ends)
+    ledger = pa.table({
+        "topic": [jobs.RAW_TOPIC] * n, "group_id": [jobs.MAIN_GROUP] * n,
+        "partition": pa.array(list(ends), pa.int32()), "from_offset": pa.array([0] * n, pa.int64()),
+        "until_offset": pa.array(list(ends.values()), pa.int64()), "run_seq": pa.array([1] * n, pa.int64()),
+        "batch_id": pa.array([0] * n, pa.int64()),
+    })
+    pq.write_table(ledger, os.path.join(scratch, "offset_ledger.parquet"))
+    out, commits = jobs.resume_split(spark, scratch)
+    assert out.count() == 0 and commits.count() == 0
+    lag = jobs.consumer_lag(spark, scratch).where(F.col("group_id") == jobs.MAIN_GROUP).collect()
+    assert lag and all(r.lag == 0 for r in lag)
