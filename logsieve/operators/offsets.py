@@ -74,11 +74,18 @@ def offsets_for_timestamp(topic_df: DataFrame, at: Column | str) -> DataFrame:
 def offset_gap_report(topic_df: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Maximal runs of missing offsets between a partition's first and last offset.
 
-    Offsets are grouped into buckets of ``bucket`` offsets.  Holes inside a
-    bucket come from a window over that bucket only; holes that span buckets
-    come from a much smaller table of per-bucket first and last offsets.
+    Offsets are grouped into buckets of ``bucket`` offsets and shuffled once
+    by bucket; that one shuffle serves both the de-duplication and the window.
+    Holes inside a bucket come from a window over that bucket only; holes that
+    span buckets come from a much smaller table of per-bucket first and last
+    offsets.
     """
-    d = _distinct_offsets(topic_df).withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
+    d = (
+        topic_df.select("topic", "partition", "offset")
+        .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
+        .repartition("topic", "partition", "bucket")
+        .distinct()
+    )
     inner = (
         d.withColumn(
             "next",
