@@ -31,10 +31,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"logsieve-{args.job}")
     df = getattr(jobs, args.job)(spark, args.tables_dir)
-    if args.out:
+    if args.explain:
+        df.explain(mode="formatted")
+    elif args.out:
         writer = df.write.mode("overwrite")
         if "topic" in df.columns and "value" in df.columns:
             writer = writer.partitionBy("topic")
