@@ -125,7 +125,8 @@ def from_offsets(df: DataFrame, starts: dict[int, int] | Column | DataFrame) ->
     """
     if isinstance(starts, DataFrame):
         small = small_table(starts.select("topic", "partition", "start_offset"))
-        return df.join(small, ["topic", "partition"], "left").where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).select(*df.columns)
+        kept = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+        return df.join(small, ["topic", "partition"], "left").where(kept).select(*df.columns)
     if isinstance(starts, dict):
         if not starts:
             return df
@@ -135,8 +136,3 @@ def from_offsets(df: DataFrame, starts: dict[int, int] | Column | DataFrame) ->
     else:
         start = starts
     return df.where(start.isNull() | (F.col("offset") >= start))
-
-
-def latest_start(df: DataFrame) -> DataFrame:
-    """Each partition's end offset, the start of a subscription at ``latest``."""
-    return df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset"))
