@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import blocks as B
+from logsieve.functions.jsonlog import REJECT_STATUSES
 from logsieve.operators import counts, delivery, offsets, parse, quality, routes
 from logsieve.operators.joins import small_table
 from logsieve.session import run_dir
@@ -215,16 +216,20 @@ def ledger_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.ledger_continuity_check(base_ledger(spark, tables_dir))
 
 
+def _topic_ledger_groups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return raw_topic(spark, tables_dir), base_ledger(spark, tables_dir), consumer_groups(spark, tables_dir)
+
+
 def topic_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offsets.topic_resume(raw_topic(spark, tables_dir), base_ledger(spark, tables_dir), consumer_groups(spark, tables_dir))
+    return offsets.topic_resume(*_topic_ledger_groups(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offsets.consumer_lag(raw_topic(spark, tables_dir), base_ledger(spark, tables_dir), consumer_groups(spark, tables_dir))
+    return offsets.consumer_lag(*_topic_ledger_groups(spark, tables_dir))
 
 
 def _group_starts(spark: SparkSession, tables_dir: str, group_id: str) -> DataFrame:
-    starts = offsets.start_positions(raw_topic(spark, tables_dir), base_ledger(spark, tables_dir), consumer_groups(spark, tables_dir))
+    starts = offsets.start_positions(*_topic_ledger_groups(spark, tables_dir))
     return starts.where(F.col("group_id") == group_id)
 
 
@@ -238,7 +243,8 @@ def resume_split(spark: SparkSession, tables_dir: str, group_id: str = MAIN_GROU
     """
     work = run_dir(spark, "resume")
     ledger = base_ledger(spark, tables_dir)
-    starts = small_table(_group_starts(spark, tables_dir, group_id).select("group_id", "topic", "partition", "start_offset"))
+    starts = _group_starts(spark, tables_dir, group_id).select("group_id", "topic", "partition", "start_offset")
+    starts = small_table(starts)
     batch = offsets.resume_rows(raw_topic(spark, tables_dir, spread=True), starts).select(*TOPIC_COLUMNS)
     out_path, ledger_path = os.path.join(work, "output"), os.path.join(work, "ledger")
     topic_sink.write_topics(routes.split_logs(parse.parse_messages(batch)), out_path, mode="overwrite")
@@ -307,9 +313,8 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_split(parsed: DataFrame) -> DataFrame:
     """Split rows keyed by the log's device id (``common.mid``); set-aside rows have no key."""
     src = [("topic", "src_topic"), ("partition", "src_partition"), ("offset", "src_offset")]
-    keyed = parsed.withColumn(
-        "key", F.when(F.col("status").isin(*parse.J.REJECT_STATUSES), F.lit(None)).otherwise(F.col("log.common.mid"))
-    )
+    set_aside = F.col("status").isin(*REJECT_STATUSES)
+    keyed = parsed.withColumn("key", F.when(set_aside, F.lit(None)).otherwise(F.col("log.common.mid")))
     rows = keyed.select(*[F.col(c).alias(a) for c, a in src], "key", F.inline(routes.split_routes()))
     spread = F.concat_ws(":", F.col("src_partition").cast("string"), F.col("src_offset").cast("string"))
     return rows.select(
@@ -370,7 +375,8 @@ def at_least_once_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset")
     ).distinct().withColumn("has_output", F.lit(1))
     ranges = small_table(commits.select("topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"))
-    in_range = msgs.join(ranges, ["topic", "partition"]).where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset")))
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
+    in_range = msgs.join(ranges, ["topic", "partition"]).where(inside)
     checked = in_range.join(written, ["topic", "partition", "offset"], "left").groupBy(
         "topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"
     ).agg(F.count(F.lit(1)).alias("messages"), F.count("has_output").alias("messages_written"))
