@@ -151,3 +151,19 @@ def test_stream_keeps_late_payloads(spark, scratch):
     q = S.start_split_to_files(S.split_stream(read_topic_stream(spark, folder)), sink, ckpt, available_now=True)
     S.run_to_completion(q)
     assert spark.read.parquet(sink).where(F.col("topic") == "DWD_PAGE_LOG_TOPIC").count() == 2
+
+
+def test_commits_chain_across_a_hole_at_a_batch_boundary(spark, scratch):
+    """Offsets 0-3 land in one file and 8-9 in the next: the second commit starts at 4."""
+    folder = os.path.join(scratch, "topic")
+    os.makedirs(folder)
+    rows = topic_rows(LOGS[:4])
+    _land(spark, folder, rows, "a")
+    later = [(None, bytearray(b"{}"), "ODS_BASE_LOG", 0, 8 + i, rows[0][5], 0) for i in range(2)]
+    _land(spark, folder, later, "b")
+    sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
+    stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
+    S.run_to_completion(S.start_split_with_commits(spark, stream, sink, ckpt, ledger, "G", 1, available_now=True))
+    got = sorted((r.batch_id, r.from_offset, r.until_offset) for r in ledger_sink.read_ledger(spark, ledger).collect())
+    assert got == [(0, 0, 4), (1, 4, 10)]
+    assert offsets.ledger_continuity_check(ledger_sink.read_ledger(spark, ledger)).count() == 0
