@@ -60,3 +60,29 @@ def read_lines_stream(spark: SparkSession, path: str) -> DataFrame:
     """Line records as a stream: every new file the collector lands is picked up."""
     reader, path = stream_reader(spark, path, LINE_SCHEMA)
     return reader.parquet(path)
+
+
+def append_to_topic(messages: DataFrame, topic_path: str) -> None:
+    """Append ingested messages to an offline topic folder (one sub-folder per topic).
+
+    Offsets are a broker's to assign; offline, the source file and line keep
+    each message's identity.
+    """
+    messages.write.mode("append").partitionBy("topic").parquet(topic_path)
+
+
+def start_ingest_stream(spark: SparkSession, lines_path: str, topic_path: str, checkpoint_path: str):
+    """Ingest collected lines continuously: every new file of lines becomes messages in the topic.
+
+    The file sink commits each batch together with the files it consumed, so
+    a restart neither loses nor repeats lines.  Readers see the folder through
+    the sink's log, so only this stream should write to it.
+    """
+    messages = lines_to_messages(read_lines_stream(spark, lines_path))
+    return (
+        messages.writeStream.format("parquet")
+        .option("path", topic_path)
+        .option("checkpointLocation", checkpoint_path)
+        .partitionBy("topic")
+        .start()
+    )

@@ -66,3 +66,21 @@ def test_kafka_start_from_ledger(spark):
     )
     assert kafka_starting_offsets(ledger, "T", "g", [0, 1, 2, 3]) == {0: 20, 1: -2, 2: 9, 3: -2}
     assert kafka_starting_offsets(ledger, "T", "new", [0, 1], reset="earliest") == "earliest"
+
+
+def test_ingest_appends_to_the_topic(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    _lines_file(folder, "day1", LINES)
+    topic, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    q = logfiles.start_ingest_stream(spark, folder, topic, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    streamed = spark.read.parquet(topic).collect()
+    assert sorted(r.src_line for r in streamed) == [1, 3, 4, 6]
+    batch_topic = os.path.join(scratch, "batch_topic")
+    for _ in range(2):
+        logfiles.append_to_topic(logfiles.lines_to_messages(spark.createDataFrame(LINES, logfiles.LINE_SCHEMA)), batch_topic)
+    appended = spark.read.parquet(batch_topic).collect()
+    assert sorted(r.src_line for r in appended) == [1, 1, 3, 3, 4, 4, 6, 6]
+    assert {r.topic for r in streamed + appended} == {"ODS_BASE_LOG"}
