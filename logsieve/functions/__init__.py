@@ -1,0 +1 @@
+"""Column expressions: the strict log parse, routing status, long coercion and output column blocks."""

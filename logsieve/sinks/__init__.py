@@ -1,0 +1 @@
+"""Sinks: output topics (folders or Kafka) and the append-only offset ledger."""

@@ -1,0 +1 @@
+"""Sources: message topics (Parquet or Kafka), consumer-group subscriptions and log-file lines."""
