@@ -1,4 +1,4 @@
-"""Offset and ledger queries against their plain SQL statements, run by DuckDB."""
+"""Queries against their plain SQL statements, run by DuckDB."""
 
 import datetime as dt
 import os
@@ -23,6 +23,10 @@ QUERIES = [
     "topic_scan_from_offsets",
     "group_offset_reset",
     "offset_commit",
+    "log_status_counts",
+    "non_error_logs",
+    "error_logs",
+    "json_object_fields",
 ]
 
 
