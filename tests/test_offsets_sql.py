@@ -27,6 +27,8 @@ QUERIES = [
     "non_error_logs",
     "error_logs",
     "json_object_fields",
+    "json_array_elements",
+    "json_string_fields",
 ]
 
 
