@@ -29,6 +29,7 @@ QUERIES = [
     "json_object_fields",
     "json_array_elements",
     "json_string_fields",
+    "json_long_fields",
 ]
 
 
