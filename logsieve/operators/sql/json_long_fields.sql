@@ -1,25 +1,9 @@
--- Log time and the four durations of each valid log as longs: 0 when missing or not a number,
--- numbers truncated toward zero, decimal text read by its integer part, 0 outside the long range.
-WITH ok AS (
-  SELECT "partition", "offset",
-         json_type(txt, '$.page') = 'OBJECT' AS has_page, json_type(txt, '$.start') = 'OBJECT' AS has_start,
-         list_transform(['$.ts', '$.page.during_time', '$.start.loading_time', '$.start.open_ad_ms',
-                         '$.start.open_ad_skip_ms'],
-           lambda p: CASE json_type(json_extract(txt, p))
-             WHEN 'BIGINT' THEN CAST(json_extract(txt, p) AS BIGINT)
-             WHEN 'UBIGINT' THEN coalesce(TRY_CAST(json_extract(txt, p) AS BIGINT), 0)
-             WHEN 'DOUBLE' THEN CASE WHEN abs(CAST(json_extract(txt, p) AS DOUBLE)) < 9.2233720368547e18
-                                     THEN CAST(trunc(CAST(json_extract(txt, p) AS DOUBLE)) AS BIGINT) ELSE 0 END
-             WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(txt, p), '[+-]?[0-9]+([.][0-9]+)?')
-                                      THEN coalesce(TRY_CAST(regexp_extract(json_extract_string(txt, p), '^([+-]?[0-9]+)', 1)
-                                                             AS BIGINT), 0)
-                                      ELSE 0 END
-             ELSE 0 END) AS n
-  FROM ({message_status}) m
-  WHERE status = 'ok')
+-- Log time and the four durations of each valid log as longs; the page and start ones are null
+-- when their object is absent.
 SELECT "partition", "offset", n[1] AS ts,
        CASE WHEN has_page THEN n[2] END AS during_time,
        CASE WHEN has_start THEN n[3] END AS loading_time,
        CASE WHEN has_start THEN n[4] END AS open_ad_ms,
        CASE WHEN has_start THEN n[5] END AS open_ad_skip_ms
-FROM ok
+FROM ({long_leaves}) l
+WHERE status = 'ok'

@@ -30,6 +30,11 @@ QUERIES = [
     "json_array_elements",
     "json_string_fields",
     "json_long_fields",
+    "common_fields",
+    "record_values",
+    "parse_logs",
+    "reject_quarantine",
+    "route_counts",
 ]
 
 
