@@ -35,6 +35,11 @@ QUERIES = [
     "parse_logs",
     "reject_quarantine",
     "route_counts",
+    "page_views",
+    "page_displays",
+    "page_actions",
+    "page_actions_with_action_ts",
+    "app_starts",
 ]
 
 
