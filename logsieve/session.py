@@ -32,17 +32,22 @@ def build_session(app_name: str = "logsieve", master: str | None = None, conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach.  Only
-    a local session without the setting gets a fresh folder of its own.
+    On a cluster the setting must name storage every executor can reach.  A
+    local session without the setting uses the checkpoint folder of its
+    context, or else gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        # The context adds one folder of its own below the folder it was given.
+        return current.removeprefix("file:").rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write state")
     root = tempfile.mkdtemp(prefix="logsieve-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
