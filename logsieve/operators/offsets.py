@@ -25,9 +25,9 @@ LEDGER_SCHEMA = (
     "until_offset BIGINT, run_seq BIGINT, batch_id BIGINT"
 )
 
-# Offsets per bucket when a partition's offset sequence is scanned in order.
-GAP_BUCKET = 1 << 20
-
+# Offsets per bucket when a partition's offset sequence is scanned in order; it bounds
+# the number of distinct offsets gathered into one bucket.
+GAP_BUCKET = 1 << 16
 
 def _distinct_offsets(topic_df: DataFrame) -> DataFrame:
     return topic_df.select("topic", "partition", "offset").distinct()
@@ -74,28 +74,33 @@ def offsets_for_timestamp(topic_df: DataFrame, at: Column | str) -> DataFrame:
 def offset_gap_report(topic_df: DataFrame, bucket: int = GAP_BUCKET) -> DataFrame:
     """Maximal runs of missing offsets between a partition's first and last offset.
 
-    Offsets are grouped into buckets of ``bucket`` offsets and shuffled once
-    by bucket; that one shuffle serves both the de-duplication and the window.
-    Holes inside a bucket come from a window over that bucket only; holes that
-    span buckets come from a much smaller table of per-bucket first and last
-    offsets.
+    Offsets are grouped into buckets of ``bucket`` consecutive offsets, and each
+    bucket's distinct offsets are gathered into one sorted array - at most
+    ``bucket`` values, whatever the data size.  The set is built map-side
+    before the one shuffle, so repeated deliveries of a message collapse where
+    they are read instead of all meeting in one task, and a hot partition is
+    spread over its many buckets.  Holes inside a bucket come from adjacent
+    array elements; holes that span buckets come from a much smaller table of
+    per-bucket first and last offsets.
     """
-    d = (
+    per_bucket = (
         topic_df.select("topic", "partition", "offset")
-        .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
-        .repartition("topic", "partition", "bucket")
-        .distinct()
-    )
-    inner = (
-        d.withColumn(
-            "next",
-            F.lead("offset").over(Window.partitionBy("topic", "partition", "bucket").orderBy("offset")),
-        )
-        .where(F.col("next") > F.col("offset") + 1)
-        .select("topic", "partition", (F.col("offset") + 1).alias("gap_from"), F.col("next").alias("gap_until"))
+        .where(F.col("offset").isNotNull())
+        .groupBy("topic", "partition", F.expr(f"offset div {int(bucket)}").alias("bucket"))
+        .agg(F.array_sort(F.collect_set("offset")).alias("offs"))
     )
-    edges = d.groupBy("topic", "partition", "bucket").agg(
-        F.min("offset").alias("first"), F.max("offset").alias("last")
+    inner = per_bucket.select(
+        "topic",
+        "partition",
+        F.explode(
+            F.expr(
+                "filter(zip_with(slice(offs, 1, size(offs) - 1), slice(offs, 2, size(offs) - 1),"
+                " (a, b) -> named_struct('gap_from', a + 1, 'gap_until', b)), g -> g.gap_until > g.gap_from)"
+            )
+        ).alias("g"),
+    ).select("topic", "partition", "g.gap_from", "g.gap_until")
+    edges = per_bucket.select(
+        "topic", "partition", "bucket", F.col("offs")[0].alias("first"), F.element_at("offs", -1).alias("last")
     )
     across = (
         edges.withColumn(
