@@ -22,10 +22,16 @@ from logsieve.session import checkpoint_root
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a table expected to be small; broadcast it if its row count allows."""
+def measured_table(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a table into the shared checkpoint folder and count its rows."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     table = df.checkpoint(eager=True)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return table, table.count()
+
+
+def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a table expected to be small; broadcast it if its row count allows."""
+    table, rows = measured_table(df)
+    return F.broadcast(table) if rows <= max_rows else table
