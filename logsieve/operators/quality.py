@@ -49,3 +49,30 @@ def clock_skew_report(parsed: DataFrame, limit_ms: int = SKEW_LIMIT_MS) -> DataF
             F.col("q")[0].alias("median_skew_ms"), F.col("q")[1].alias("p99_skew_ms"),
         )
     )
+
+
+def reject_reasons_by_device(parsed: DataFrame) -> DataFrame:
+    """Set-aside messages per device and reason, to find producers that send broken logs.
+
+    ``parsed`` must carry ``key`` and ``timestamp`` (see ``parse_messages``'
+    ``keep``).  The device is the log's own ``common.mid`` when the log parsed
+    cleanly but could not be routed; for empty, malformed or common-less logs
+    it is the message key as UTF-8, and null when there is none.
+    ``device_source`` says which ("log" or "key").  The grouping is a plain
+    count, min and max, partially aggregated where the topic is read, so a
+    device (or the unknown device) that sends a third of all rejects costs one
+    small row per task in the shuffle.
+    """
+    from_log = F.when(F.col("status") == J.UNROUTED, F.col("log.common.mid"))
+    from_key = J.decode_text(F.col("key"))
+    rejects = parsed.where(F.col("status").isin(*J.REJECT_STATUSES)).select(
+        F.col("status").alias("reject_reason"),
+        F.coalesce(from_log, from_key).alias("device_id"),
+        F.when(from_log.isNotNull(), F.lit("log")).when(from_key.isNotNull(), F.lit("key")).alias("device_source"),
+        "timestamp",
+    )
+    return rejects.groupBy("device_id", "device_source", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejects"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

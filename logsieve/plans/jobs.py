@@ -151,6 +151,11 @@ def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clock_skew_report(parsed_topic(spark, tables_dir))
 
 
+def reject_reasons_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    topic = raw_topic(spark, tables_dir, spread=True)
+    return quality.reject_reasons_by_device(parse.parse_messages(topic, keep=["key", "timestamp"]))
+
+
 def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     once = delivery.distinct_messages(raw_topic(spark, tables_dir))
     return routes.split_logs(parse.parse_messages(once))

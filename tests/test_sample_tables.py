@@ -200,3 +200,28 @@ def test_log_files(spark, data_root):
         for r in _collect(jobs.file_log_split(spark, folder))
     ]
     assert canonical(got_split) == canonical(want)
+
+
+def test_reject_reasons_by_device(spark, sample):
+    folder, _ = sample
+    want = {}
+    for m in pq.read_table(os.path.join(folder, "ods_base_log.parquet")).to_pylist():
+        text = naive.decode(m["value"])
+        reason = naive.status(text)
+        if reason not in ("empty", "malformed", "missing_common", "unrouted"):
+            continue
+        device, source = None, None
+        if reason == "unrouted":
+            device = naive.text_of(naive.load(text)["common"].get("mid"))
+            source = "log" if device is not None else None
+        if device is None and m["key"] is not None:
+            device, source = naive.decode(m["key"]), "key"
+        ts = m["timestamp"].replace(tzinfo=None)
+        n, first, last = want.get((device, source, reason), (0, ts, ts))
+        want[(device, source, reason)] = (n + 1, min(first, ts), max(last, ts))
+    got = {
+        (r["device_id"], r["device_source"], r["reject_reason"]): (r["rejects"], r["first_seen"], r["last_seen"])
+        for r in _collect(jobs.reject_reasons_by_device(spark, folder))
+    }
+    assert got == want
+    assert any(source == "key" for _, source, _ in got) and any(source == "log" for _, source, _ in got)
