@@ -157,7 +157,9 @@ def reject_reasons_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    once = delivery.distinct_messages(raw_topic(spark, tables_dir))
+    # Messages delivered once pass the de-duplication without a shuffle, so the
+    # read is spread first or they would be parsed by as few tasks as there are splits.
+    once = delivery.distinct_messages(raw_topic(spark, tables_dir, spread=True))
     return routes.split_logs(parse.parse_messages(once))
 
 
