@@ -1,6 +1,8 @@
-"""The split's physical plan: one parse per message, no shuffle, no Python."""
+"""Physical plans: one parse per message, no shuffle, no Python; replays de-duplicated by broadcast."""
 
-from logsieve.operators import parse, routes
+from pyspark.sql import functions as F
+
+from logsieve.operators import delivery, parse, routes
 from tests.helpers import topic_df
 
 
@@ -25,3 +27,11 @@ def test_single_outputs_parse_once(spark, capsys):
         plan = _physical_plan(out, capsys)
         assert plan.count("from_json(") == 1
         assert "Exchange" not in plan
+
+
+def test_replay_dedup_broadcasts_repeated_identities(spark, capsys):
+    df = topic_df(spark, ['{"common":{},"page":{}}', '{"err":{}}'] * 20)
+    repeated = df.unionByName(df.where(F.col("offset") == 1))
+    plan = _physical_plan(delivery.distinct_messages(repeated), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
