@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import mixing, packing, simhash
+from logsieve.llm import mixing, packing, simhash, toxicity
 from logsieve.llm.tables import read_table
 
 
@@ -38,3 +38,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Model:
+    labels = read_table(spark, tables_dir, "labels")
+    return toxicity.fit(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that did not see the labels of the held-out ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), toxicity_model(spark, docs, tables_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
