@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import mixing, packing, simhash, toxicity
+from logsieve.llm import lines, mixing, packing, quality, simhash, spans, toxicity, urls
 from logsieve.llm.tables import read_table
 
 
@@ -55,3 +55,35 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), toxicity_model(spark, docs, tables_dir)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without runs of lines that an earlier document has."""
+    return lines.drop_repeated_runs(read_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without passages that an earlier document has, and which documents those are."""
+    return spans.drop_repeated_spans(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it is kept."""
+    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+# Verdict, host and path of the rules for crawled pages.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on every page's address."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")

@@ -110,3 +110,16 @@ def near_duplicates(docs: DataFrame, words_each: int = 4) -> DataFrame:
     components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(components, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, words_each: int = 4) -> DataFrame:
+    """The documents without near duplicates: of each component, that with the smallest id stays.
+
+    A null id comes after all others.  Rows with equal ids are told apart by their
+    text, and of equal rows one stays.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("sum"))
+    chosen = near_duplicates(docs.select(own.alias("doc_id"), "text"), words_each).select(F.col("component_id").alias("own")).distinct()
+    # The null id within the key compares as a value of its own.
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own"))
+    return rows.join(chosen, rows["own"].eqNullSafe(chosen["own"]), "left_semi").dropDuplicates(["own"]).select("row.*")
