@@ -6,10 +6,13 @@ all variants of that half within half of those two bits: itself and its 32
 neighbours.  Any linked pair meets at a common variant, and pairs that meet are
 checked on all 64 bits.
 
-Equal fingerprints are merged before that.  Where a variant is crowded, its
-members are not paired with each other: they emit variants of the other half as
-well, so that all that meet again are certain to be linked, and each is linked
-to the smallest of them only.  The components stay the same.
+Equal fingerprints are merged before that, and pairs are not listed within a
+group.  First, all members of a variant are checked against its smallest one,
+which joins most of what belongs together.  Only members that are still in
+different components are then compared with each other.  Where even these are a
+crowd, they emit variants of the other half as well: all that meet again are
+certain to be linked, and each is linked to the smallest of them.  The components
+are those of all links.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from logsieve.llm.components import connected_components
 from logsieve.llm.tables import written
 
 HALF = 32
-# Members of a variant up to which they are compared with each other.
-CROWD = 16
+# Members of a variant up to which those that are still apart are compared with each other.
+CROWD = 4096
 
 
 def fingerprint_of(text: str | None, words_each: int = 4) -> int:
@@ -65,7 +68,7 @@ def _variants(half: Column, bits: int) -> Column:
     return F.transform(F.lit(_masks(bits)).cast("array<long>"), lambda mask: half.bitwiseXOR(mask))
 
 
-def near_links(prints: DataFrame) -> DataFrame:
+def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``a, b`` that join all distinct fingerprints within four bits, directly or over others.
 
     ``prints`` has one long column ``fingerprint`` without repeats or nulls.
@@ -78,20 +81,29 @@ def near_links(prints: DataFrame) -> DataFrame:
     met = met.select("fingerprint", (F.col("variant") + F.shiftleft(F.col("part").cast("long"), HALF)).alias("variant"))
     shared = written(met.withColumn("members", F.count("*").over(Window.partitionBy("variant"))).where("members > 1"), "variants")
 
-    few = shared.where(F.col("members") <= CROWD).select("variant", "fingerprint")
-    pairs = few.withColumnRenamed("fingerprint", "a").join(few.withColumnRenamed("fingerprint", "b"), "variant")
-    near = pairs.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 4)).select("a", "b")
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4
+    least = shared.select("fingerprint", F.min("fingerprint").over(Window.partitionBy("variant")).alias("least"))
+    stars = written(least.where((F.col("least") < F.col("fingerprint")) & near("least", "fingerprint")).select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct(), "stars")
+
+    roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
+    rooted = shared.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    inside = Window.partitionBy("variant")
+    apart = written(rooted.withColumn("split", F.min("root").over(inside) < F.max("root").over(inside)).where("split").drop("split"), "apart")
+
+    members = apart.where(F.col("members") <= crowd).select("variant", "fingerprint", "root")
+    other = members.select("variant", F.col("fingerprint").alias("b"), F.col("root").alias("other"))
+    missing = members.withColumnRenamed("fingerprint", "a").join(other, "variant").where((F.col("root") < F.col("other")) & near("a", "b")).select("a", "b")
 
     own = F.when(F.col("variant") < (1 << HALF), low).otherwise(high)
     rest = F.when(F.col("variant") < (1 << HALF), high).otherwise(low)
     exact = own == F.col("variant").bitwiseAND(0xFFFFFFFF)
-    crowded = shared.where(F.col("members") > CROWD)
+    crowded = apart.where(F.col("members") > crowd)
     # One bit is already spent on a variant that is not the half itself; two are allowed in all.
     full = crowded.where(exact).select("variant", "fingerprint", F.explode(_variants(rest, 2)).alias("second")).union(
         crowded.where(~exact).select("variant", "fingerprint", F.explode(_variants(rest, 1)).alias("second")))
-    least = full.withColumn("least", F.min("fingerprint").over(Window.partitionBy("variant", "second")))
-    stars = least.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b"))
-    return near.union(stars).distinct()
+    met = full.withColumn("least", F.min("fingerprint").over(Window.partitionBy("variant", "second")))
+    certain = met.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b"))
+    return stars.union(missing).union(certain).distinct()
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 4) -> DataFrame:
