@@ -17,7 +17,10 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,9 @@ from logsieve.llm.tables import written
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Distinct words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
+# Byte-level vocabularies name bytes that cannot be printed by the characters from 256 on.
+BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _PUNCTUATION = ".,!?;:|%&$*#"
 
 
@@ -42,6 +47,12 @@ class Run(NamedTuple):
     offset: int
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(definition)
+
+
 class WordEncoder:
     """Token ids of texts, looked up by word.
 
@@ -53,30 +64,38 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found)}
+        self.model, self.normalizer, self.split = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, word: str) -> bytes:
+        """Token ids of one word, by the steps of the tokenizer without what it keeps for whole texts."""
+        if "<|" in word:  # perhaps a special token
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif word.isalpha() and (word.isascii() or word.islower() and is_normalized("NFC", word)):
+            ids = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_NAMES))]
+        else:
+            parts = self.split.pre_tokenize_str(self.normalizer.normalize_str(word))
+            ids = [token.id for part, _ in parts for token in self.model.tokenize(part)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _remembered(self, part: str) -> bytes:
+        if (ids := self.known.get(part)) is None:
+            ids = self.known[part] = self._ids(part)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit numbers."""
         split = [t.encode().lower().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = {w for words in split for w in words if w not in self.known}
-        stems = {}
-        for raw in new:
+        own = {}
+        for raw in set().union(*split):
             word = raw.decode()
             stem = word.rstrip(_PUNCTUATION)
-            if not stem or not stem[-1].isalnum() or "'" in word:
-                stem = word
-            stems[raw] = (stem, word[len(stem):])
-        ids = self._ids(list({part for pair in stems.values() for part in pair if part}))
-        ids[""] = b""
-        self.known.update((raw, ids[stem] + ids[tail]) for raw, (stem, tail) in stems.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            # Most words also occur with a comma or a full stop.
+            apart = stem != word and stem and stem[-1].isalnum() and "'" not in word
+            own[raw] = self._remembered(stem) + self._remembered(word[len(stem):]) if apart else self._remembered(word)
+        return [b"".join(map(own.__getitem__, words)) for words in split]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -90,10 +109,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096,
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], encoder.encode([t or "" for t in part["text"]])):
                     ids += end
