@@ -53,7 +53,7 @@ def walked(chunks: list[bytes]) -> np.ndarray:
     for at in range(0, len(chunks), 4096):
         own = order[at:at + 4096]
         lengths = np.array([len(chunks[i]) for i in own])
-        width = int(lengths[0]) + 1
+        width = int(lengths[0]) + 3  # grams reach back over three characters, never into another chunk
         text = np.frombuffer(b"".join(chunks[i].ljust(width, b"\0") for i in own), np.uint8)
         grams = text.astype(np.uint32)
         for back in (1, 2, 3):
@@ -61,7 +61,7 @@ def walked(chunks: list[bytes]) -> np.ndarray:
         starts = np.arange(len(own)) * width
         pointer, ends = starts.copy(), starts + lengths
         tally, row = np.zeros((BITS, len(own)), np.int16), np.arange(len(own))
-        for step in range(3 * width - 3):
+        for step in range(3 * LONGEST):
             if step % SAMPLED == 0:
                 vote = ((grams[pointer] * SIGNS[step]) >> np.uint32(30)).astype(np.int16)
                 vote = np.where(pointer < ends, (vote & 2) - 1, 0)

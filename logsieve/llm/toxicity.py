@@ -82,7 +82,7 @@ class Lexicon:
     """Letters and strengths of words, with the beginnings of words that count as insults."""
 
     def __init__(self, learned: dict[str, float]):
-        self.words = {w: (letter, 1.0) for letter, words in LETTERS.items() for w in words.split()}
+        self.words = {w: (letter, float(letter in "ih")) for letter, words in LETTERS.items() for w in words.split()}
         self.words |= {w: ("i", x) for w, x in learned.items() if not w.endswith("*")}
         self.stems = {w[:-1]: x for w, x in learned.items() if w.endswith("*")}
         self.seen: dict[str, tuple[str, float]] = {}
