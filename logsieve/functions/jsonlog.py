@@ -51,13 +51,10 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# JSON insignificant white space.
-_JSON_WS = " \t\n\r"
-
 # A decimal number written as text: optional sign, digits, optional fraction.
-_DECIMAL_TEXT = "^[+-]?[0-9]+([.][0-9]+)?$"
-# How the parser writes a JSON number with a fraction when it is large or tiny.
-_EXPONENT_TEXT = "^[+-]?[0-9]+([.][0-9]+)?[eE][+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\\z"
+# How the parser writes a JSON number of 10^7 or more that has a fraction or an exponent.
+_EXPONENT_TEXT = r"^-?[0-9][.][0-9]+E([7-9]|[1-9][0-9]+)\\z"
 
 # Routing statuses, in the order they are tested.
 EMPTY, MALFORMED, ERROR, MISSING_COMMON, UNROUTED, OK = (
@@ -87,16 +84,17 @@ def is_blank(text: Column, parsed: Column) -> Column:
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when text is one complete JSON object.
 
-    A clean parse proves it unless something trails the closing brace; when the
-    parse flagged the record, ``json_object_keys`` tells a complete object with
-    a wrongly typed field apart from truncated or non-object text.  CASE keeps
-    the second scan to the few flagged rows.
+    The parser stops after the first object, so text that follows it - a second
+    log, say - would be lost without notice.  Put into an array before one more
+    element, whole objects make two elements; anything else makes none or more.
+    When the parse flagged the record, ``json_object_keys`` tells a complete object
+    with a wrongly typed field apart from truncated or non-object text.
     """
-    closes = F.endswith(text, F.lit("}")) | F.endswith(F.rtrim(text, F.lit(_JSON_WS)), F.lit("}"))
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
     return (
         F.when(parsed.isNull(), F.lit(False))
-        .when(parsed["_corrupt_record"].isNull(), closes)
-        .otherwise(F.json_object_keys(text).isNotNull() & closes)
+        .when(parsed["_corrupt_record"].isNull(), whole)
+        .otherwise(F.json_object_keys(text).isNotNull() & whole)
     )
 
 
@@ -117,9 +115,9 @@ def long_sql(x: str) -> str:
     """SQL that coerces the text leaf ``x`` to a long, 0 when missing or not a number.
 
     Decimal text (sign, digits, optional fraction) is truncated toward zero
-    from its own digits.  The parser writes large or tiny JSON numbers with a
-    fraction in exponent form (``1.77264007037725E12``); those go through a
-    wide decimal and are truncated the same way.  Anything else, and values
+    from its own digits.  The parser writes large JSON numbers with a fraction in
+    exponent form (``1.77264007037725E12``); those go through a wide decimal and
+    are truncated the same way.  Anything else, and values
     outside the long range, give 0.
     """
     return (

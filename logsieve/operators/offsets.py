@@ -217,15 +217,32 @@ def start_positions(
     )
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """True where one of the conditions holds; halves are joined so that the expression stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
+def from_starts(starts: DataFrame) -> Column:
+    """A condition on ``partition`` and ``offset`` that the topic's scan can prune by.
+
+    It has one term per partition, with the lowest start of any group.
+    """
+    lowest = starts.groupBy("partition").agg(F.min("start_offset").alias("start")).orderBy("partition").collect()
+    return any_of([(F.col("partition") == r["partition"]) & (F.col("offset") >= r["start"]) for r in lowest])
+
+
 def resume_rows(topic_df: DataFrame, starts: DataFrame) -> DataFrame:
     """Each group's input rows at or after its partition's start, one row per group and input row.
 
     ``starts`` has one row per group and partition; it is measured and
     broadcast (see :mod:`logsieve.operators.joins`), so the topic side is
-    never shuffled.
+    never shuffled, and the scan skips what lies before every start.
     """
     small = small_table(starts.select("group_id", "topic", "partition", "start_offset"))
-    return topic_df.join(small, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    return topic_df.where(from_starts(small)).join(small, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
 
 
 def topic_resume(topic_df: DataFrame, ledger: DataFrame, groups: DataFrame) -> DataFrame:

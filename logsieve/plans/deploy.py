@@ -46,7 +46,7 @@ def run_kafka_split(
     ledger_path: str,
     output_servers: str,
     reset: str = "latest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = 5_000_000,
 ) -> StreamingQuery:
     """Start the split of a Kafka topic into its output topics, committing after each write."""
     ledger = read_ledger(spark, ledger_path)
@@ -57,13 +57,3 @@ def run_kafka_split(
     return S.start_split_with_commits(
         spark, stream, S.kafka_output(output_servers), checkpoint_path, ledger_path, group_id, int(run_seq)
     )
-
-
-def positions_frame(spark: SparkSession, starting: str | dict[int, int], topic: str) -> DataFrame:
-    """The start offsets of a run as rows ``(topic, partition, offset)``, for logging."""
-    if isinstance(starting, str):
-        return spark.createDataFrame([], "topic STRING, partition INT, offset BIGINT")
-    rows = [(topic, p, o) for p, o in sorted(starting.items())]
-    return spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT").withColumn(
-        "offset", F.col("offset").cast("bigint")
-    )

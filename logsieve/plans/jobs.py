@@ -25,7 +25,7 @@ from logsieve.sinks import ledger as ledger_sink
 from logsieve.sinks import topics as topic_sink
 from logsieve.sources import logfiles
 from logsieve.sources.subscribe import subscribe
-from logsieve.sources.topics import TOPIC_COLUMNS, from_offsets, read_topic, read_topic_stream
+from logsieve.sources.topics import TOPIC_COLUMNS, from_offsets, read_topic, read_topic_stream, spread_input
 from logsieve.streaming import split_stream as S
 
 # Deployment settings: the raw topic, its consumer groups and the replay point.
@@ -35,6 +35,9 @@ AUDIT_GROUP = "ODS_BASE_LOG_AUDIT"
 REPLAY_FROM = "2026-03-05T12:00:00Z"
 BACKFILL_START = 100
 
+# Offsets of one bucket in the check of commits against output: 2^12.
+OFFSET_BUCKET_BITS = 12
+
 POSITIONS_SCHEMA = "topic STRING, group_id STRING, partition INT, offset BIGINT, run_seq BIGINT, batch_id BIGINT"
 
 
@@ -128,7 +131,11 @@ def app_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routes.reject_quarantine(parsed_topic(spark, tables_dir))
+    """The set-aside messages, written to the ``_rejects`` topic and read back."""
+    out = os.path.join(run_dir(spark, "reject_quarantine"), f"topic={B.REJECT_TOPIC}")
+    rows = routes.reject_quarantine(parsed_topic(spark, tables_dir))
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)
 
 
 def log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +164,7 @@ def reject_reasons_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Messages delivered once pass the de-duplication without a shuffle, so the
-    # read is spread first or they would be parsed by as few tasks as there are splits.
-    once = delivery.distinct_messages(raw_topic(spark, tables_dir, spread=True))
+    once = delivery.distinct_messages(raw_topic(spark, tables_dir))
     return routes.split_logs(parse.parse_messages(once))
 
 
@@ -167,7 +172,11 @@ def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logfiles.lines_to_messages(logfiles.read_lines(spark, table_path(tables_dir, "raw_log_lines")))
+    """The messages of all log files, appended to the raw topic and read back."""
+    out = os.path.join(run_dir(spark, "log_file_ingest"), "topics")
+    messages = logfiles.lines_to_messages(logfiles.read_lines(spark, table_path(tables_dir, "raw_log_lines")))
+    logfiles.append_to_topic(messages, out)
+    return spark.read.schema(messages.schema).parquet(out).select(*messages.columns)
 
 
 def file_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,12 +220,18 @@ def offset_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positions of every group, upserted into a positions table in the run folder."""
-    out = os.path.join(run_dir(spark, "committed_positions"), "positions")
-    empty = spark.createDataFrame([], POSITIONS_SCHEMA)
-    positions = offsets.upsert_positions(empty, base_ledger(spark, tables_dir))
-    positions.write.mode("overwrite").parquet(out)
-    return spark.read.schema(POSITIONS_SCHEMA).parquet(out).select("topic", "group_id", "partition", "offset")
+    """Positions of every group, kept as a table that each run of a group updates.
+
+    The commits come in the order of their runs.  Every version of the table is
+    written beside the one before it, which is never changed.
+    """
+    work, ledger = run_dir(spark, "committed_positions"), base_ledger(spark, tables_dir)
+    positions = spark.createDataFrame([], POSITIONS_SCHEMA)
+    latest = ledger.agg(F.max("run_seq")).first()[0] or 0
+    for name, commits in (("earlier", ledger.where(F.col("run_seq") < latest)), ("latest", ledger.where(F.col("run_seq") == latest))):
+        offsets.upsert_positions(positions, commits).write.parquet(os.path.join(work, name))
+        positions = spark.read.schema(POSITIONS_SCHEMA).parquet(os.path.join(work, name))
+    return positions.select("topic", "group_id", "partition", "offset")
 
 
 def ledger_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +267,7 @@ def resume_split(spark: SparkSession, tables_dir: str, group_id: str = MAIN_GROU
     ledger = base_ledger(spark, tables_dir)
     starts = _group_starts(spark, tables_dir, group_id).select("group_id", "topic", "partition", "start_offset")
     starts = small_table(starts)
-    batch = offsets.resume_rows(raw_topic(spark, tables_dir, spread=True), starts).select(*TOPIC_COLUMNS)
+    batch = spread_input(offsets.resume_rows(raw_topic(spark, tables_dir), starts).select(*TOPIC_COLUMNS))
     out_path, ledger_path = os.path.join(work, "output"), os.path.join(work, "ledger")
     topic_sink.write_topics(routes.split_logs(parse.parse_messages(batch)), out_path, mode="overwrite")
     written = _read_split(spark, out_path).select(
@@ -294,7 +309,7 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_since_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewind to the replay time: record the rewound starts, then split from them."""
     work = run_dir(spark, "replay_time")
-    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC, spread=True)
+    topic = read_topic(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC)
     target = offsets.offsets_for_timestamp(topic, _replay_time())
     ledger = base_ledger(spark, tables_dir)
     ledger_path = os.path.join(work, "ledger")
@@ -304,7 +319,9 @@ def replay_since_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", F.col("from_offset").alias("start_offset")
     )
     out = os.path.join(work, "output")
-    topic_sink.write_topics(routes.split_logs(parse.parse_messages(from_offsets(topic, starts))), out, mode="overwrite")
+    # Times never decrease with offsets, so this drops nothing and lets the scan skip what is older.
+    since = spread_input(from_offsets(topic.where(F.col("timestamp") >= _replay_time()), starts))
+    topic_sink.write_topics(routes.split_logs(parse.parse_messages(since)), out, mode="overwrite")
     return _read_split(spark, out)
 
 
@@ -382,8 +399,11 @@ def at_least_once_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset")
     ).distinct().withColumn("has_output", F.lit(1))
     ranges = small_table(commits.select("topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"))
+    # Ranges are cut into buckets of offsets, so a message meets only the commits near it.
+    bucket = lambda c: F.shiftright(c, OFFSET_BUCKET_BITS)
+    cut = ranges.withColumn("bucket", F.explode(F.sequence(bucket("from_offset"), bucket(F.greatest("from_offset", F.col("until_offset") - 1)))))
     inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
-    in_range = msgs.join(ranges, ["topic", "partition"]).where(inside)
+    in_range = msgs.withColumn("bucket", bucket("offset")).join(cut, ["topic", "partition", "bucket"]).where(inside)
     checked = in_range.join(written, ["topic", "partition", "offset"], "left").groupBy(
         "topic", "partition", "run_seq", "batch_id", "from_offset", "until_offset"
     ).agg(F.count(F.lit(1)).alias("messages"), F.count("has_output").alias("messages_written"))
@@ -401,26 +421,21 @@ def at_least_once_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _dedup_to_files(spark: SparkSession, tables_dir: str, job: str) -> str:
-    work = run_dir(spark, job)
+def stream_dedup_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = run_dir(spark, "stream_dedup")
     sink = os.path.join(work, "output")
     stream = read_topic_stream(spark, table_path(tables_dir, "ods_base_log"))
-    query = S.start_split_to_files(S.dedup_split(stream), sink, os.path.join(work, "checkpoint"))
-    S.run_to_completion(query)
-    return sink
-
-
-def stream_dedup_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_split(spark, _dedup_to_files(spark, tables_dir, "stream_dedup"))
+    S.run_to_completion(S.start_split_to_files(S.dedup_split(stream), sink, os.path.join(work, "checkpoint")))
+    return _read_split(spark, sink)
 
 
 def atomic_output_and_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions derived from the exactly-once sink itself: last source offset + 1."""
-    rows = _read_split(spark, _dedup_to_files(spark, tables_dir, "atomic"))
+    work = run_dir(spark, "atomic")
+    sink = os.path.join(work, "output")
+    stream = read_topic_stream(spark, table_path(tables_dir, "ods_base_log"))
+    S.run_to_completion(S.start_split_once(stream, sink, os.path.join(work, "checkpoint")))
+    rows = _read_split(spark, sink)
     return rows.groupBy(F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition")).agg(
         (F.max("src_offset") + 1).alias("position")
     )
-
-
-# Topics of the split, for readers that iterate over them.
-SPLIT_TOPICS = [B.PAGE_TOPIC, B.DISPLAY_TOPIC, B.ACTION_TOPIC, B.START_TOPIC, B.ERROR_TOPIC, B.REJECT_TOPIC]

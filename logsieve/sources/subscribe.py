@@ -25,7 +25,7 @@ def subscribe(
     path: str,
     topic: str,
     starting: str | dict[int, int] = "latest",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
 ) -> DataFrame:
     """Stream a topic from ``latest``, ``earliest`` or explicit start offsets."""
     stream = read_topic_stream(spark, path, topic, max_files_per_trigger)

@@ -66,9 +66,12 @@ def read_topic_stream(
     spark: SparkSession,
     path: str,
     topic: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
 ) -> DataFrame:
-    """Streaming read of an offline topic folder; new files become new batches."""
+    """Streaming read of an offline topic folder; new files become new batches.
+
+    A batch takes a bounded number of files, so a long backlog is worked off in steps.
+    """
     reader, path = stream_reader(spark, path, TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -81,7 +84,7 @@ def kafka_source_options(
     topic: str,
     group_id: str,
     starting_offsets: str | dict[int, int] = "latest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = 5_000_000,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` subscribing as a group.
 

@@ -1,8 +1,6 @@
-"""Physical plans: one parse per message, no shuffle, no Python; replays de-duplicated by broadcast."""
+"""Physical plans: one parse per message, no shuffle, no Python; restarts that skip what was read."""
 
-from pyspark.sql import functions as F
-
-from logsieve.operators import delivery, parse, routes
+from logsieve.operators import delivery, offsets, parse, routes
 from tests.helpers import topic_df
 
 
@@ -29,9 +27,18 @@ def test_single_outputs_parse_once(spark, capsys):
         assert "Exchange" not in plan
 
 
-def test_replay_dedup_broadcasts_repeated_identities(spark, capsys):
-    df = topic_df(spark, ['{"common":{},"page":{}}', '{"err":{}}'] * 20)
-    repeated = df.unionByName(df.where(F.col("offset") == 1))
-    plan = _physical_plan(delivery.distinct_messages(repeated), capsys)
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+def test_replay_dedup_scans_and_shuffles_once(spark, capsys, scratch):
+    topic_df(spark, ['{"common":{},"page":{}}', '{"err":{}}'] * 20).write.parquet(f"{scratch}/topic")
+    plan = _physical_plan(delivery.distinct_messages(spark.read.parquet(f"{scratch}/topic")), capsys)
+    assert plan.count(") Scan parquet") == 1 or plan.count("Scan parquet") == 2  # named in the tree and in the details
+    assert "Join" not in plan
+
+
+def test_restart_lets_the_scan_skip_what_was_read(spark, capsys, scratch):
+    topic_df(spark, ["{}"] * 20, partitions=2).write.parquet(f"{scratch}/topic")
+    starts = spark.createDataFrame([("g", "ODS_BASE_LOG", 0, 7), ("g", "ODS_BASE_LOG", 1, 9)],
+                                   "group_id STRING, topic STRING, partition INT, start_offset BIGINT")
+    rows = offsets.resume_rows(spark.read.parquet(f"{scratch}/topic"), starts)
+    pushed = next(line for line in _physical_plan(rows, capsys).splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(offset,7)" in pushed and "GreaterThanOrEqual(offset,9)" in pushed
+    assert rows.count() == 3 + 1

@@ -1,5 +1,6 @@
 """Streaming runs: stream equals batch, commits follow output, crashes lose nothing."""
 
+import datetime as dt
 import json
 import os
 
@@ -167,3 +168,43 @@ def test_commits_chain_across_a_hole_at_a_batch_boundary(spark, scratch):
     got = sorted((r.batch_id, r.from_offset, r.until_offset) for r in ledger_sink.read_ledger(spark, ledger).collect())
     assert got == [(0, 0, 4), (1, 4, 10)]
     assert offsets.ledger_continuity_check(ledger_sink.read_ledger(spark, ledger)).count() == 0
+
+
+def test_late_messages_reach_the_sink_once(spark, scratch):
+    """Partition 1 lags the other by hours, one file a batch; copies and a restart add no rows."""
+    rows = topic_rows(LOGS * 2, partitions=2)
+    late = [(*r[:5], r[5] - dt.timedelta(hours=5), r[6]) for r in rows if r[3] == 1]
+    folder, sink, checkpoint = (os.path.join(scratch, x) for x in ("late", "sink", "checkpoint"))
+    os.makedirs(folder)
+
+    def run():
+        stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
+        S.run_to_completion(S.start_split_once(stream, sink, checkpoint))
+        return _split_rows(spark.read.parquet(sink))
+
+    _land(spark, folder, [r for r in rows if r[3] == 0], "a")
+    run()
+    _land(spark, folder, late[:3] + late[:1], "b")
+    run()
+    _land(spark, folder, late[2:], "c")
+    got = run()
+    assert got == _split_rows(routes.split_logs(parse.parse_messages(spark.createDataFrame(rows, TOPIC_SCHEMA))))
+    assert run() == got
+
+
+def test_commits_go_on_where_the_ledger_ends(spark, scratch):
+    """A new run starts across a hole, and a range that is already committed is not committed again."""
+    folder, sink, ledger = (os.path.join(scratch, x) for x in ("topic", "sink", "ledger"))
+    os.makedirs(folder)
+    rows = topic_rows(LOGS)
+    _land(spark, folder, rows[:4], "a")
+    for run, checkpoint in ((1, "one"), (2, "two")):
+        stream = read_topic_stream(spark, folder)
+        S.run_to_completion(S.start_split_with_commits(spark, stream, sink, os.path.join(scratch, checkpoint), ledger, "g", run))
+    assert ledger_sink.read_ledger(spark, ledger).count() == 1
+    _land(spark, folder, [(*r[:4], r[4] + 4, *r[5:]) for r in rows[4:]], "b")
+    stream = read_topic_stream(spark, folder)
+    S.run_to_completion(S.start_split_with_commits(spark, stream, sink, os.path.join(scratch, "two"), ledger, "g", 3))
+    commits = ledger_sink.read_ledger(spark, ledger)
+    assert offsets.ledger_continuity_check(commits).count() == 0
+    assert commits.agg(F.max("until_offset")).first()[0] == 12
