@@ -137,7 +137,8 @@ def near_copies(docs: DataFrame, least: float = 0.8, bands: int = 24, bits: int
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     banded = first.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
     inside = Window.partitionBy("key").orderBy("fingerprint")
-    met = banded.select("fingerprint", F.explode(F.array_distinct(F.array(F.first("fingerprint").over(inside), F.lag("fingerprint").over(inside)))).alias("other"))
+    beside = banded.select("fingerprint", F.first("fingerprint").over(inside).alias("least"), F.lag("fingerprint").over(inside).alias("before"))
+    met = beside.select("fingerprint", F.explode(F.array("least", "before")).alias("other"))
     links = met.where("other < fingerprint").distinct().where(alike("fingerprint", "other") >= least)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
