@@ -314,3 +314,17 @@ def reset_rows(positions: DataFrame, group_id: str, run_seq: Column) -> DataFram
         run_seq.cast("bigint").alias("run_seq"),
         F.lit(0).cast("bigint").alias("batch_id"),
     )
+
+
+def compact_ledger(ledger: DataFrame) -> DataFrame:
+    """The ledger with each chain of commits that continue one another merged into one row.
+
+    Commits of different runs stay apart, and so do those around a hole or a
+    rewind, so every position and every finding of the continuity check stays.
+    """
+    run = Window.partitionBy("topic", "group_id", "partition", "run_seq").orderBy("batch_id")
+    begins = F.coalesce(F.lag("until_offset").over(run) != F.col("from_offset"), F.lit(True))
+    chains = ledger.distinct().withColumn("begins", begins.cast("int")).withColumn("chain", F.sum("begins").over(run))
+    return chains.groupBy("topic", "group_id", "partition", "run_seq", "chain").agg(
+        F.min_by("from_offset", "batch_id").alias("from_offset"), F.max_by("until_offset", "batch_id").alias("until_offset"),
+        F.min("batch_id").alias("batch_id")).select(*LEDGER_COLUMNS)

@@ -76,3 +76,31 @@ def reject_reasons_by_device(parsed: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+
+
+def late_delivery_report(parsed: DataFrame, limit_ms: int = SKEW_LIMIT_MS) -> DataFrame:
+    """Per topic partition and hour of delivery: timed valid messages, and how many exceed the watermark.
+
+    Copies of a message count once; only a few small columns are shuffled for that.
+    """
+    timed = parsed.where(F.col("status") == J.OK).select("topic", "partition", "offset", "timestamp", J.as_long("log.ts").alias("ts")).where("ts > 0").distinct()
+    lag = F.unix_millis("timestamp") - F.col("ts")
+    return timed.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count("*").alias("messages"), F.count_if(lag > limit_ms).alias("late_messages"), F.max(lag).alias("max_lag_ms"))
+
+
+def new_device_starts(parsed: DataFrame) -> DataFrame:
+    """Each device's first app start, and whether the client's new-user marker agrees with it.
+
+    The first start has the smallest time, then the smallest message identity.
+    Counts and minima are formed where the rows are read, so a device that sends a
+    tenth of all messages costs no more than others.
+    """
+    starts = parsed.where((F.col("status") == J.OK) & F.col("log.start").isNotNull()).select(
+        "topic", "partition", "offset", F.col("log.common.mid").alias("mid"), J.as_long("log.ts").alias("ts"), F.col("log.common.is_new").alias("is_new"))
+    marked = F.coalesce(F.col("is_new") == "1", F.lit(False))
+    devices = starts.where("mid is not null and ts > 0").distinct().groupBy("mid").agg(
+        F.min(F.struct("ts", "topic", "partition", "offset", "is_new")).alias("first"), F.count("*").alias("starts"), F.count_if(marked).alias("marked"))
+    first_marked = F.coalesce(F.col("first.is_new") == "1", F.lit(False))
+    return devices.select("mid", F.col("first.ts").alias("first_start_ts"), "first.is_new", "starts", first_marked.alias("first_marked"),
+                          (F.col("marked") - first_marked.cast("bigint")).alias("later_marked"))

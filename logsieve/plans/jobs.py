@@ -158,6 +158,14 @@ def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clock_skew_report(parsed_topic(spark, tables_dir))
 
 
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_delivery_report(parsed_topic(spark, tables_dir))
+
+
+def new_device_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.new_device_starts(parsed_topic(spark, tables_dir))
+
+
 def reject_reasons_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = raw_topic(spark, tables_dir, spread=True)
     return quality.reject_reasons_by_device(parse.parse_messages(topic, keep=["key", "timestamp"]))
@@ -234,6 +242,13 @@ def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positions.select("topic", "group_id", "partition", "offset")
 
 
+def ledger_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A compacted ledger, written so that later commits can be appended to it."""
+    path = os.path.join(run_dir(spark, "ledger_compaction"), "ledger")
+    ledger_sink.append_commits(offsets.compact_ledger(base_ledger(spark, tables_dir)), path, "compacted")
+    return ledger_sink.read_ledger(spark, path)
+
+
 def ledger_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.ledger_continuity_check(base_ledger(spark, tables_dir))
 
