@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.llm.tables import written
+
 # A sentence ends after closing marks or at a line break; commas and the like end one too, so that
 # long sentences are several.  A capital after a space begins one: a passage pasted into running
 # text then starts a sentence of its own.
@@ -23,23 +25,21 @@ SENTENCE = re.compile(r"(?<=[.!?,;:|])\s+|\n+|(?<=\s)(?=[^\W\d_a-zà-öø-ÿ])")
 SPANS = "doc_id long, copy int, hash long, start int, stop int"
 
 
-def sentences(text: str) -> list[tuple[int, int, int]]:
-    """Start, stop and number of words of each sentence that has a word."""
+def sentences(text: str) -> list[tuple[int, int, list[str]]]:
+    """Start, stop and words of each sentence that has a word."""
     cuts, at = [], 0
     for m in SENTENCE.finditer(text):
         cuts.append((at, m.start()))
         at = m.end()
     cuts.append((at, len(text)))
-    counted = ((a, b, len(text[a:b].split())) for a, b in cuts)
-    return [x for x in counted if x[2]]
+    return [(a, b, words) for a, b in cuts if (words := text[a:b].split())]
 
 
-def spans_of(text: str, least: int = 2, words: int = 20) -> set[tuple[int, int]]:
-    """The shortest runs of at least ``least`` sentences and ``words`` words from and up to each sentence."""
-    parts = sentences(text)
+def spans_of(parts: list[tuple[int, int, list[str]]], least: int = 2, words: int = 20) -> set[tuple[int, int]]:
+    """First and last (exclusive) of the shortest runs of at least ``least`` sentences and ``words`` words from and up to each sentence."""
     found, upto = set(), [0]
-    for _, _, n in parts:
-        upto.append(upto[-1] + n)
+    for _, _, own in parts:
+        upto.append(upto[-1] + len(own))
     last = 0
     for first in range(len(parts)):  # from each sentence on
         last = max(last, first + least)
@@ -47,7 +47,7 @@ def spans_of(text: str, least: int = 2, words: int = 20) -> set[tuple[int, int]]
             last += 1
         if last > len(parts):
             break
-        found.add((parts[first][0], parts[last - 1][1]))
+        found.add((first, last))
     first = len(parts)
     for last in range(len(parts), 0, -1):  # up to each sentence
         first = min(first, last - least)
@@ -55,7 +55,7 @@ def spans_of(text: str, least: int = 2, words: int = 20) -> set[tuple[int, int]]
             first -= 1
         if first < 0:
             break
-        found.add((parts[first][0], parts[last - 1][1]))
+        found.add((first, last))
     return found
 
 
@@ -68,10 +68,11 @@ def sentence_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFram
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc_id, copy, text in batch.iloc[at:at + 500].itertuples(index=False):
-                    for a, b in spans_of(text, least, words):
-                        # White space between the words does not matter.
-                        h = xxh64_intdigest(" ".join(text[a:b].split()).encode(), 42)
-                        rows.append((doc_id, copy, h - (h >> 63 << 64), a, b))
+                    parts = sentences(text)
+                    plain = [" ".join(own) for _, _, own in parts]  # white space between words does not matter
+                    for a, b in spans_of(parts, least, words):
+                        h = xxh64_intdigest(" ".join(plain[a:b]), 42)
+                        rows.append((doc_id, copy, h - (h >> 63 << 64), parts[a][0], parts[b - 1][1]))
                 out = pd.DataFrame(rows, columns=["doc_id", "copy", "hash", "start", "stop"])
                 yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
@@ -84,9 +85,12 @@ def repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFram
     The first is the one with the smallest ``doc_id``, null last, and start.
     """
     spans = sentence_spans(docs, least, words)
+    # Counting needs the hashes alone; where and whose they are matters for the few that repeat.
+    repeated = spans.groupBy(F.col("hash").alias("again")).count().where("count > 1").select("again")
+    shared = written(spans.join(repeated, F.col("hash") == F.col("again"), "left_semi"), "repeated-spans")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "start")
-    first = spans.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    return spans.join(first, "hash").where(place != F.col("first")).select("doc_id", "copy", "start", "stop", F.col("first.doc_id").alias("first_id"))
+    first = shared.groupBy("hash").agg(F.min(place).alias("first"))
+    return shared.join(first, "hash").where(place != F.col("first")).select("doc_id", "copy", "start", "stop", F.col("first.doc_id").alias("first_id"))
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
