@@ -6,11 +6,13 @@ the same run of at least ``min_lines`` lines stands, a window lies within it and
 selects the same pair, so no such run is missed although only a part of the
 positions is compared.
 
-Every selected pair is joined with its first position in the corpus.  The match
-is extended both ways over the neighbouring lines, as far as the next selected
-pair can be; longer runs are covered by the matches of several pairs.  The lines
-of the later run are deleted.  Every position has one partner at most, so the
-work follows the number of lines however often a passage is repeated.
+Selected pairs that stand more than once are taken together with their
+neighbours, in every way that makes ``min_lines`` lines, and each such run is
+joined with its first position in the corpus.  The match is extended both ways
+over the neighbouring lines, as far as the next selected pair can be; longer runs
+are covered by the matches of several pairs.  The lines of the later run are
+deleted.  Every run has one partner at most, so the work follows the number of
+lines however often a passage is repeated.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.llm.tables import written
+
 SPACE = " \t\n\r\x0b\x0c"
 
 
@@ -54,16 +58,30 @@ def _equal_from_start(a: str, b: str) -> Column:
     return F.when(F.array_position(same, F.lit(False)) > 0, F.array_position(same, F.lit(False)) - 1).otherwise(F.size(same)).cast("int")
 
 
+def _runs_around(min_lines: int) -> Column:
+    """Hashes of all runs of ``min_lines`` lines that hold the pair."""
+    def run(back: int) -> Column:
+        on = min_lines - 2 - back
+        there = (F.size("before") >= back) & (F.size("after") >= on)
+        return F.when(there, F.xxhash64(F.lit(back), "pair", F.slice("before", 1, back), F.slice("after", 1, on)))
+
+    return F.array_compact(F.array(*[run(back) for back in range(min_lines - 1)]))
+
+
 def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """Line ranges ``[start, stop)`` that stood earlier in the corpus, as ``id, sum, start, stop, first_id``.
 
     Earlier means a smaller ``doc_id``, null last, or an earlier line of the same document.
     """
     found = selected_pairs(docs, min_lines)
+    # Counting needs the pairs alone; the lines around them matter for those that repeat.
+    repeated = found.groupBy(F.col("pair").alias("again")).count().where("count > 1").select("again")
+    shared = written(found.join(repeated, F.col("pair") == F.col("again"), "left_semi"), "repeated-pairs")
+    runs = shared.withColumn("run", F.explode(_runs_around(min_lines)))
     place = F.struct(F.col("id").isNull().alias("last"), F.col("id").cast("decimal(38,0)").alias("nr"), "id", "sum", "first")
-    earliest = found.groupBy("pair").agg(F.count("*").alias("n"), F.min(F.struct(place.alias("place"), "before", "after")).alias("of")).where("n > 1")
-    earliest = earliest.select("pair", F.col("of.place").alias("origin"), F.col("of.before").alias("was_before"), F.col("of.after").alias("was_after"))
-    later = found.join(earliest, "pair").where(place != F.col("origin"))
+    earliest = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(place.alias("place"), "before", "after")).alias("of")).where("n > 1")
+    earliest = earliest.select("run", F.col("of.place").alias("origin"), F.col("of.before").alias("was_before"), F.col("of.after").alias("was_after"))
+    later = runs.join(earliest, "run").where(place != F.col("origin"))
     grown = later.withColumn("left", _equal_from_start("before", "was_before")).withColumn("right", _equal_from_start("after", "was_after"))
     return grown.where(F.col("left") + F.col("right") + 2 >= min_lines).select(
         "id", "sum",

@@ -85,6 +85,24 @@ def test_later_runs_of_lines_go(spark):
     assert lines.drop_repeated_runs(df.limit(0)).count() == 0
 
 
+def test_no_repeated_run_of_lines_is_missed(spark):
+    """Few different lines, so that pairs of lines have several surroundings."""
+    rng = random.Random(8)
+    texts = [[rng.choice("abcdefgh") for _ in range(rng.randrange(1, 14))] for _ in range(60)]
+    for least in (3, 4):
+        seen, want = set(), []
+        for text in texts:
+            gone = set()
+            for i in range(len(text) - least + 1):
+                run = tuple(text[i:i + least])
+                gone |= set(range(i, i + least)) if run in seen else set()
+                seen.add(run)
+            want.append("\n".join(x for i, x in enumerate(text) if i not in gone))
+        df = docs_df(spark, [(i, "\n".join(t), "s") for i, t in enumerate(texts)])
+        # Equal rows are one document, and these ids differ, so every text counts.
+        assert [r.text for r in lines.drop_repeated_runs(df, least).orderBy("doc_id").collect()] == want
+
+
 def test_later_passages_go(spark):
     rng = random.Random(9)
     passage = " ".join(sentence(rng) for _ in range(5))
