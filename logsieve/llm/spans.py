@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from logsieve.llm.tables import written
 # long sentences are several.  A capital after a space begins one: a passage pasted into running
 # text then starts a sentence of its own.
 SENTENCE = re.compile(r"(?<=[.!?,;:|])\s+|\n+|(?<=\s)(?=[^\W\d_a-zà-öø-ÿ])")
-SPANS = "doc_id long, copy int, hash long, start int, stop int"
+# Start and stop are characters, so both fit into one long: every span is shuffled, and this is a fifth less.
+SPANS = "doc_id long, copy int, hash long, place long"
+PLACE_BITS = 31
 
 
 def sentences(text: str) -> list[tuple[int, int, list[str]]]:
@@ -60,21 +64,27 @@ def spans_of(parts: list[tuple[int, int, list[str]]], least: int = 2, words: int
 
 
 def sentence_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFrame:
-    """Hashes of all spans: ``doc_id, copy, hash, start, stop``; ``copy`` tells equal ids apart by their text."""
+    """Hashes of all spans: ``doc_id, copy, hash, place``.
+
+    ``copy`` tells equal ids apart by their text; ``place`` has the start above ``PLACE_BITS`` bits of the stop.
+    """
     from xxhash import xxh64_intdigest
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = []
-                for doc_id, copy, text in batch.iloc[at:at + 500].itertuples(index=False):
+                part = batch.iloc[at:at + 500]
+                hashes, places, counts = [], [], []
+                for text in part["text"]:
                     parts = sentences(text)
-                    plain = [" ".join(own) for _, _, own in parts]  # white space between words does not matter
-                    for a, b in spans_of(parts, least, words):
-                        h = xxh64_intdigest(" ".join(plain[a:b]), 42)
-                        rows.append((doc_id, copy, h - (h >> 63 << 64), parts[a][0], parts[b - 1][1]))
-                out = pd.DataFrame(rows, columns=["doc_id", "copy", "hash", "start", "stop"])
-                yield out.assign(doc_id=out["doc_id"].astype("Int64"))
+                    plain = [" ".join(own).encode() for _, _, own in parts]  # white space between words does not matter
+                    joined, starts = b" ".join(plain), [0, *accumulate(len(s) + 1 for s in plain)]
+                    found = spans_of(parts, least, words)
+                    hashes += [xxh64_intdigest(joined[starts[a]:starts[b] - 1], 42) for a, b in found]
+                    places += [parts[a][0] << PLACE_BITS | parts[b - 1][1] for a, b in found]
+                    counts.append(len(found))
+                own = part[["doc_id", "copy"]].astype({"doc_id": "Int64"})
+                yield own.loc[own.index.repeat(counts)].assign(hash=np.array(hashes, np.uint64).view(np.int64), place=np.array(places, np.int64))
 
     return docs.where("text is not null").select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text").mapInPandas(emit, SPANS)
 
@@ -86,11 +96,14 @@ def repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFram
     """
     spans = sentence_spans(docs, least, words)
     # Counting needs the hashes alone; where and whose they are matters for the few that repeat.
-    repeated = spans.groupBy(F.col("hash").alias("again")).count().where("count > 1").select("again")
-    shared = written(spans.join(repeated, F.col("hash") == F.col("again"), "left_semi"), "repeated-spans")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "start")
-    first = shared.groupBy("hash").agg(F.min(place).alias("first"))
-    return shared.join(first, "hash").where(place != F.col("first")).select("doc_id", "copy", "start", "stop", F.col("first.doc_id").alias("first_id"))
+    # Both joins are with written tables, since Spark splits a crowded hash only where no grouping is part of the join.
+    repeated = written(spans.groupBy(F.col("hash").alias("again")).count().where("count > 1").select("again"), "repeated-hashes")
+    shared = written(spans.join(repeated.hint("merge"), F.col("hash") == F.col("again"), "left_semi"), "repeated-spans")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "place")
+    first = written(shared.groupBy("hash").agg(F.min(order).alias("first")), "first-spans")
+    later = shared.join(first.hint("merge"), "hash").where(order != F.col("first"))
+    start, stop = F.shiftright("place", PLACE_BITS), F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
+    return later.select("doc_id", "copy", start.alias("start"), stop.alias("stop"), F.col("first.doc_id").alias("first_id"))
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> str:
