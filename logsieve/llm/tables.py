@@ -9,6 +9,8 @@ from logsieve.session import run_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Spark's setting that removes the shuffle files of a query when it has ended.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,11 +21,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
-    executor costs a re-read and never the work before it.
+    executor costs a re-read and never the work before it.  The shuffle files of
+    that work are of no more use and are removed at once.
     """
-    path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/table"
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def word_count(text: Column) -> Column:
