@@ -94,7 +94,7 @@ def repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFram
 
     The first is the one with the smallest ``doc_id``, null last, and start.
     """
-    spans = sentence_spans(docs, least, words)
+    spans = written(sentence_spans(docs, least, words), "spans")
     # Counting needs the hashes alone; where and whose they are matters for the few that repeat.
     # Both joins are with written tables, since Spark splits a crowded hash only where no grouping is part of the join.
     repeated = written(spans.groupBy(F.col("hash").alias("again")).count().where("count > 1").select("again"), "repeated-hashes")
