@@ -9,8 +9,12 @@ from logsieve.session import run_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# Spark's setting that removes the shuffle files of a query when it has ended.
-REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings of Spark while a table is written: the query's shuffle files are removed when it has
+# ended, and Python gets long texts in small batches, which bounds the memory of its workers.
+WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,12 +30,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, name)}/table"
-    before = spark.conf.get(REMOVE_SHUFFLES)
-    spark.conf.set(REMOVE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in WHILE_WRITING}
     try:
+        for key, value in WHILE_WRITING.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(REMOVE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -94,7 +94,7 @@ class Lexicon:
             if found is None:
                 stem = next((self.stems[word[:n]] for n in reversed(STEMS) if n < len(word) and word[:n] in self.stems), None)
                 found = (".", 0.0) if stem is None else ("i", stem)
-            if len(self.seen) > 500_000:
+            if len(self.seen) > 100_000:
                 self.seen.clear()
             self.seen[word] = found
         return found
