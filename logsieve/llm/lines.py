@@ -1,7 +1,9 @@
 """Remove runs of lines that the corpus has had before.
 
-The lines of a document are hashed, and so is every pair of neighbouring lines.
-Of each window of neighbouring pairs the smallest hash is selected.  Wherever
+A run counts if it has ``min_lines`` lines or ``min_words`` words.  Runs of one or
+two lines that have the words are hashed and compared as they are.  For the
+others, the lines of a document are hashed, and so is every pair of neighbouring
+lines.  Of each window of neighbouring pairs the smallest hash is selected.  Wherever
 the same run of at least ``min_lines`` lines stands, a window lies within it and
 selects the same pair, so no such run is missed although only a part of the
 positions is compared.
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.tables import written
+from logsieve.llm.tables import word_count, written
 
 SPACE = " \t\n\r\x0b\x0c"
 
@@ -30,6 +32,17 @@ def _key(docs: DataFrame) -> list[Column]:
     return [F.col("doc_id").cast("string").alias("id"), F.xxhash64("text").alias("sum")]
 
 
+def _place(at: str) -> Column:
+    """Orders the places of the corpus: by ``doc_id``, null last, then within the document."""
+    return F.struct(F.col("id").isNull().alias("last"), F.col("id").cast("decimal(38,0)").alias("nr"), "id", "sum", at)
+
+
+def _solid_lines(docs: DataFrame) -> DataFrame:
+    """The lines of each document that are not blank, without white space at their ends, and their numbers."""
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.btrim(line, F.lit(SPACE)).alias("line"), i.alias("at")))
+    return docs.where("text is not null").select(*_key(docs), F.filter(lines, lambda x: x["line"] != "").alias("solid"))
+
+
 def selected_pairs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """The selected pairs of lines of each document, with the lines around them.
 
@@ -37,8 +50,7 @@ def selected_pairs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     the ends of a line does not matter.
     """
     width = min_lines - 1  # pairs in a window
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.btrim(line, F.lit(SPACE)).alias("line"), i.alias("at")))
-    solid = docs.where("text is not null").select(*_key(docs), F.filter(lines, lambda x: x["line"] != "").alias("solid")).where(F.size("solid") >= min_lines)
+    solid = _solid_lines(docs).where(F.size("solid") >= min_lines)
     hashed = solid.select("id", "sum", F.transform("solid", lambda x: F.xxhash64(x["line"])).alias("lines"), F.transform("solid", lambda x: x["at"]).alias("at"))
     pairs = hashed.withColumn("pairs", F.transform(F.sequence(F.lit(1), F.size("lines") - 1), lambda i: F.struct(F.xxhash64(F.element_at("lines", i), F.element_at("lines", i + 1)).alias("pair"), i.alias("first"))))
     minima = F.transform(F.sequence(F.lit(1), F.size("pairs") - (width - 1)), lambda i: F.array_min(F.slice("pairs", i, width)))
@@ -68,7 +80,24 @@ def _runs_around(min_lines: int) -> Column:
     return F.array_compact(F.array(*[run(back) for back in range(min_lines - 1)]))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_long_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Ranges of one or two lines with at least ``min_words`` words that stood earlier, as ``repeated_runs`` gives them."""
+    counted = _solid_lines(docs).select("id", "sum", F.transform("solid", lambda x: F.struct(F.xxhash64(x["line"]).alias("line"), word_count(x["line"]).alias("words"), x["at"].alias("at"))).alias("lines"))
+
+    def runs_from(x: Column, i: Column) -> Column:
+        after = F.get("lines", i + 1)  # null after the last line, and so are the words of both
+        one = F.struct(x["line"].alias("run"), x["words"].alias("words"), x["at"].alias("start"), (x["at"] + 1).alias("stop"))
+        two = F.struct(F.xxhash64(x["line"], after["line"]).alias("run"), (x["words"] + after["words"]).alias("words"), x["at"].alias("start"), (after["at"] + 1).alias("stop"))
+        return F.array(one, two)
+
+    found = counted.select("id", "sum", F.explode(F.filter(F.flatten(F.transform("lines", runs_from)), lambda x: x["words"] >= min_words)).alias("of"))
+    runs = written(found.select("id", "sum", "of.run", "of.start", "of.stop"), "long-lines")
+    # Spark splits a crowded run only where no grouping is part of the join.
+    first = written(runs.groupBy("run").agg(F.count("*").alias("n"), F.min(_place("start")).alias("origin")).where("n > 1").select("run", "origin"), "first-long-lines")
+    return runs.join(first, "run").where(_place("start") != F.col("origin")).select("id", "sum", "start", "stop", F.col("origin.id").alias("first_id"))
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """Line ranges ``[start, stop)`` that stood earlier in the corpus, as ``id, sum, start, stop, first_id``.
 
     Earlier means a smaller ``doc_id``, null last, or an earlier line of the same document.
@@ -78,27 +107,28 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     repeated = found.groupBy(F.col("pair").alias("again")).count().where("count > 1").select("again")
     shared = written(found.join(repeated, F.col("pair") == F.col("again"), "left_semi"), "repeated-pairs")
     runs = shared.withColumn("run", F.explode(_runs_around(min_lines)))
-    place = F.struct(F.col("id").isNull().alias("last"), F.col("id").cast("decimal(38,0)").alias("nr"), "id", "sum", "first")
+    place = _place("first")
     earliest = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(place.alias("place"), "before", "after")).alias("of")).where("n > 1")
     earliest = earliest.select("run", F.col("of.place").alias("origin"), F.col("of.before").alias("was_before"), F.col("of.after").alias("was_after"))
     later = runs.join(earliest, "run").where(place != F.col("origin"))
     grown = later.withColumn("left", _equal_from_start("before", "was_before")).withColumn("right", _equal_from_start("after", "was_after"))
-    return grown.where(F.col("left") + F.col("right") + 2 >= min_lines).select(
+    many = grown.where(F.col("left") + F.col("right") + 2 >= min_lines).select(
         "id", "sum",
         F.element_at("at", F.col("back") - F.col("left") + 1).alias("start"),
         (F.element_at("at", F.col("back") + F.col("right") + 2) + 1).alias("stop"),
         F.col("origin.id").alias("first_id"),
     )
+    return many.union(repeated_long_lines(docs, min_words))
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The documents without the lines of later repeated runs; all columns and rows stay.
 
     A document that only repeats others keeps its row with an empty text.  Null
     and empty texts stay as they are.  Equal rows are one document, so they do
     not count as repeats of each other.
     """
-    runs = repeated_runs(docs, min_lines)
+    runs = repeated_runs(docs, min_lines, min_words)
     upto = F.coalesce(F.max("stop").over(Window.partitionBy("id", "sum").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     gaps = runs.select("id", "sum", "start", "stop").distinct().withColumn("from", upto)
     kept = gaps.groupBy("id", "sum").agg(

@@ -103,6 +103,15 @@ def test_no_repeated_run_of_lines_is_missed(spark):
         assert [r.text for r in lines.drop_repeated_runs(df, least).orderBy("doc_id").collect()] == want
 
 
+def test_long_passages_on_one_or_two_lines_go(spark):
+    rng = random.Random(10)
+    long, half, rest, short = sentence(rng, 60), sentence(rng, 30), sentence(rng, 30), sentence(rng, 20)
+    own = [sentence(rng) for _ in range(4)]
+    texts = [f"{long}\n{own[0]}\n{half}\n\n{rest}\n{short}", long, f"{own[1]}\n {long}\n{own[2]}", f"{half}\n{rest}", f"{half}\n{own[3]}\n{short}"]
+    got = [r.text for r in lines.drop_repeated_runs(docs_df(spark, [(i, t, "s") for i, t in enumerate(texts)])).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", f"{own[1]}\n{own[2]}", "", texts[4]]
+
+
 def test_later_passages_go(spark):
     rng = random.Random(9)
     passage = " ".join(sentence(rng) for _ in range(5))
