@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.llm.simhash import near_duplicates
 from logsieve.llm.tables import written
 
 # Labelled texts used for learning, at most; they are chosen by the hash of their id.
@@ -140,9 +141,11 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
 
     ``labelled`` has ``text`` and ``toxic``.  An entry counts once for each text,
     and needs evidence (a likelihood ratio) that chance does not give among
-    millions of words.  Texts that start alike are taken for copies and count once.
+    millions of words.  Near copies with the same label count once.
     """
-    once = labelled.groupBy(F.substring("text", 1, 40)).agg(F.max_by(F.struct("text", "toxic"), F.struct(F.length("text"), "text")).alias("of")).select("of.*")
+    copies = near_duplicates(labelled.select(F.xxhash64("text").alias("doc_id"), "text")).select(F.col("doc_id").alias("sum"), "component_id").distinct()
+    grouped = labelled.join(copies, F.xxhash64("text") == F.col("sum")).groupBy("component_id", "toxic")
+    once = written(grouped.agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text")).select("text", "toxic"), "labelled-once")
     totals = once.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
     if not toxic or not clean:

@@ -41,6 +41,16 @@ def test_toxicity_learns_unknown_insults(spark):
     assert toxicity.fit(df.limit(0), labels).learned == {}
 
 
+def test_texts_under_one_header_are_learned_from_one_by_one(spark):
+    """``grumbolt`` is an insult made up for the test; one text comes in many copies, so its words are no evidence."""
+    rng = random.Random(12)
+    header = "A header that all texts of this source open with.\n"
+    rows = [(header + sentence(rng, 30) + (" grumbolt" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    copied = header + sentence(rng, 30) + " flimwick"
+    learned = toxicity.learn_insults(spark.createDataFrame(rows + [(copied, 1)] * 40 + [(copied, 0)], "text string, toxic int"))
+    assert "grumbolt" in learned and "flimwick" not in learned
+
+
 def test_repeated_words_and_lines():
     rng = random.Random(4)
     for _ in range(200):
