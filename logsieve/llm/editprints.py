@@ -13,6 +13,9 @@ and the differing bits of the whole fingerprints verify them.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +26,7 @@ from logsieve.llm.tables import written
 
 BITS = 256
 CHUNK, LONGEST = 512, 2048  # usual and greatest characters of a chunk
+CROWD = 4096  # members of a bucket up to which all that are still apart are compared
 SAMPLED = 4  # every so many steps of a walk give a bit
 _RANDOM = np.random.default_rng(2021)
 MOVES = _RANDOM.integers(0, 2, (3 * LONGEST, 256), dtype=np.int32)
@@ -111,36 +115,71 @@ def fingerprint(text: Column) -> Column:
     return of(text)
 
 
-def near_copies(docs: DataFrame, least: float = 0.8, bands: int = 24, bits: int = 16) -> DataFrame:
-    """Documents with the smallest id that their near copies lead to: ``doc_id, fingerprint, component_id``.
+def bands_for(bits: int, least: float, recall: float, meets: float = 1.0) -> int:
+    """Bands of ``bits`` sampled bits that bring a pair with ``least`` equal bits together with chance ``recall``.
 
-    Equal fingerprints are merged first.  In each band, a fingerprint is compared
-    with the smallest that has the same sampled bits and with its neighbour in
-    order, so the comparisons follow the number of texts and not its square; groups
-    come together over the bands.  Only pairs with at least ``least`` of their bits
-    in common are linked.
+    ``meets`` is the chance that a pair in one bucket is compared there.
     """
-    prints = written(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")), "fingerprints")
-    chosen = np.random.default_rng(5).permuted(np.tile(np.arange(BITS), (bands, 1)), axis=1)[:, :bits]
+    same = math.ceil(least * BITS)
+    chance = meets * math.prod(max(0, same - i) / (BITS - i) for i in range(bits))
+    return 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log(1 - chance))
+
+
+def _band_keys(bits: int, bands: int, seed: int) -> Callable[[str], Column]:
+    """A function that gives the key of a fingerprint in each band."""
+    chosen = np.random.default_rng(seed).permuted(np.tile(np.arange(BITS), (bands, 1)), axis=1)[:, :bits]
 
     @F.pandas_udf("array<long>")
     def keys(found: pd.Series) -> pd.Series:
         raw = np.frombuffer(bytes.fromhex("".join(found)), np.uint8).reshape(-1, BITS // 8)
-        sampled = np.unpackbits(raw, axis=1)[:, chosen].astype(np.int64) @ (1 << np.arange(bits))
-        return pd.Series(list(sampled + (np.arange(bands) << bits)))
+        bare = np.stack([np.unpackbits(raw, axis=1)[:, own].astype(np.int64) @ (1 << np.arange(bits)) for own in chosen], axis=1)
+        return pd.Series(list(bare + (np.arange(bands) << bits)))
+
+    return keys
+
 
+def near_links(prints: DataFrame, least: float = 0.8, recall: float = 0.95, crowd: int = CROWD) -> DataFrame:
+    """Links ``a, b`` between distinct fingerprints with at least ``least`` equal bits.
+
+    Each such pair is linked, directly or over others, with chance ``recall`` or
+    more.  Members of a bucket are compared with its smallest one first, and then
+    all that are still in different components with each other.  Buckets with more
+    than ``crowd`` of these are split by further bits, in enough ways to keep the recall.
+    """
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         rows = [np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, BITS // 8) for x in (a, b)]
         return pd.Series(likeness(*rows))
 
+    # Buckets stay small by chance if the bits grow with the logarithm of the fingerprints.
+    bits = max(8, prints.count().bit_length())
+    keys = _band_keys(bits, bands_for(bits, least, recall, meets=recall), 5)
+    more = _band_keys(8, bands_for(8, least, recall), 6)
+    inside = Window.partitionBy("key")
+    banded = prints.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
+    shared = written(banded.withColumn("least", F.min("fingerprint").over(inside)).withColumn("members", F.count("*").over(inside)).where("members > 1"), "buckets")
+    stars = written(shared.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct().where(alike("a", "b") >= least), "stars")
+
+    roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
+    rooted = shared.select("key", "fingerprint").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    split = rooted.withColumn("split", F.min("root").over(inside) < F.max("root").over(inside)).withColumn("members", F.count("*").over(inside))
+    apart = written(split.where("split").drop("split"), "apart")
+    crowded = apart.where(F.col("members") > crowd).select("key", "fingerprint", "root", F.explode(more("fingerprint")).alias("second"))
+    members = apart.where(F.col("members") <= crowd).select("key", F.lit(-1).cast("long").alias("second"), "fingerprint", "root").union(crowded.select("key", "second", "fingerprint", "root"))
+    other = members.select("key", "second", F.col("fingerprint").alias("b"), F.col("root").alias("other"))
+    met = members.withColumnRenamed("fingerprint", "a").join(other, ["key", "second"]).where("root < other").select("a", "b").distinct()
+    return stars.union(met.where(alike("a", "b") >= least))
+
+
+def near_copies(docs: DataFrame, least: float = 0.8, recall: float = 0.95) -> DataFrame:
+    """Documents with the smallest id that their near copies lead to: ``doc_id, fingerprint, component_id``.
+
+    Equal fingerprints are merged first.  Pairs with at least ``least`` of their
+    bits in common are linked, each with chance ``recall`` or more.
+    """
+    prints = written(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    banded = first.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
-    inside = Window.partitionBy("key").orderBy("fingerprint")
-    beside = banded.select("fingerprint", F.first("fingerprint").over(inside).alias("least"), F.lag("fingerprint").over(inside).alias("before"))
-    met = beside.select("fingerprint", F.explode(F.array("least", "before")).alias("other"))
-    links = met.where("other < fingerprint").distinct().where(alike("fingerprint", "other") >= least)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(near_links(first.select("fingerprint"), least, recall)).withColumnRenamed("node", "fingerprint")
     rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

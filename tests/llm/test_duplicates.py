@@ -137,3 +137,18 @@ def test_edit_fingerprints_stay_near_after_edits(spark):
     wanted = [i for i in range(100) if near[i] >= 0.8]
     assert np.mean([got[220 + i] == got[i] for i in wanted]) >= 0.9
     assert all(got[i] == i for i in range(200))
+
+
+def test_near_copies_are_found_at_the_threshold(spark, monkeypatch):
+    """Made-up fingerprints stand for the texts: pairs with 51 of 256 bits changed, which is just within 0.8."""
+    rng, rows = random.Random(14), []
+    for i in range(200):
+        a = rng.getrandbits(256)
+        b = a ^ sum(1 << bit for bit in rng.sample(range(256), 51))
+        rows += [(i, f"{a:064x}", "s"), (1000 + i, f"{b:064x}", "s")]
+    monkeypatch.setattr(editprints, "fingerprint", lambda text: text)
+    df = docs_df(spark, rows)
+    got = {r.doc_id: r.component_id for r in editprints.near_copies(df).collect()}
+    assert sum(got[1000 + i] == i for i in range(200)) >= 180 and all(got[i] == i for i in range(200))
+    crowded = groups(connected_components(editprints.near_links(df.select(df.text.alias("fingerprint")), crowd=2)).collect())
+    assert len(crowded) >= 180 and all(len(g) == 2 for g in crowded)
