@@ -3,6 +3,8 @@
 Every run of several consecutive sentences that reaches a number of words is
 hashed: the shortest such run from each sentence on, and the shortest that ends
 with each sentence, so that a repeated passage is covered up to both its ends.
+Long sentences are cut into several at words that the words around them choose,
+so a passage is cut alike wherever it stands, with or without marks in it.
 The hashes are joined over the whole corpus.  A sentence is removed if a span
 that is not the first with its hash covers it.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,19 +27,38 @@ from logsieve.llm.tables import written
 # long sentences are several.  A capital after a space begins one: a passage pasted into running
 # text then starts a sentence of its own.
 SENTENCE = re.compile(r"(?<=[.!?,;:|])\s+|\n+|(?<=\s)(?=[^\W\d_a-zà-öø-ÿ])")
+WORD = re.compile(r"\S+")
+# Sentences of more words are cut.  Of so many words in a row, one at least begins a piece: 50 words then
+# hold a whole span, also where the words beside them change the cuts near their ends.
+LONG, WINDOW = 10, 10
 # Start and stop are characters, so both fit into one long: every span is shuffled, and this is a fifth less.
 SPANS = "doc_id long, copy int, hash long, place long"
 PLACE_BITS = 31
 
 
+def pieces(text: str, start: int, stop: int) -> list[tuple[int, int, list[str]]]:
+    """A long sentence, cut before the word with the smallest hash of every ``WINDOW`` words."""
+    found = [(m.start(), m.end(), m.group()) for m in WORD.finditer(text, start, stop)]
+    hashes = [(crc32(word.encode()), i) for i, (_, _, word) in enumerate(found)]
+    cuts = sorted({0, len(found)} | {min(hashes[i:i + WINDOW])[1] for i in range(len(found) - WINDOW + 1)})
+    return [(found[a][0], found[b - 1][1], [word for _, _, word in found[a:b]]) for a, b in zip(cuts, cuts[1:])]
+
+
 def sentences(text: str) -> list[tuple[int, int, list[str]]]:
-    """Start, stop and words of each sentence that has a word."""
+    """Start, stop and words of each sentence that has a word, and of each piece of the long ones."""
     cuts, at = [], 0
     for m in SENTENCE.finditer(text):
         cuts.append((at, m.start()))
         at = m.end()
     cuts.append((at, len(text)))
-    return [(a, b, words) for a, b in cuts if (words := text[a:b].split())]
+    found = []
+    for a, b in cuts:
+        words = text[a:b].split()
+        if len(words) > LONG:
+            found += pieces(text, a, b)
+        elif words:
+            found.append((a, b, words))
+    return found
 
 
 def spans_of(parts: list[tuple[int, int, list[str]]], least: int = 2, words: int = 20) -> set[tuple[int, int]]:

@@ -123,6 +123,16 @@ def test_later_passages_go(spark):
     assert got[3].text is None and got[4].text == "" and got[None].text == ""
 
 
+def test_passages_without_marks_go_wherever_they_stand(spark):
+    rng = random.Random(13)
+    plain = lambda n: sentence(rng, n).lower().rstrip(".")
+    shared = [plain(50) for _ in range(30)]
+    rows = [(i, f"{plain(15 + i % 7)} {p} {plain(20)}", "s") for i, p in enumerate(shared + shared)]
+    got = {r.doc_id: r for r in spans.drop_repeated_spans(docs_df(spark, rows)).collect()}
+    assert all(got[i].text == rows[i][1] and got[30 + i].first_ids == [i] for i in range(30))
+    assert all(len(rows[30 + i][1].split()) - len(got[30 + i].text.split()) in range(20, 51) for i in range(30))
+
+
 def test_edit_fingerprints_stay_near_after_edits(spark):
     rng = random.Random(11)
     texts = [" ".join(sentence(rng) for _ in range(rng.randrange(1, 60))) for _ in range(200)]
