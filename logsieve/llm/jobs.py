@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import lines, mixing, packing, quality, simhash, spans, toxicity, urls
+from logsieve.llm import lines, mixing, packing, quality, repeats, simhash, spans, toxicity, urls
 from logsieve.llm.tables import read_table
 
 
@@ -67,6 +67,12 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.drop_repeated_spans(read_table(spark, tables_dir, "documents"))
 
 
+def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in strings that occur elsewhere, and a checksum of what is left."""
+    cut = repeats.cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether it is kept."""
     judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
