@@ -10,28 +10,30 @@ each group holds at most one word for each letter of the alphabet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.tables import written
 
 # Latin letters, with the accented ones of Western European languages.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = "$"
 # Rotations of longer words are kept as hashes of their two parts.
 LONG = 64
 
 
-def words_of(text: Column) -> Column:
-    """All runs of letters of a text, with A to Z in lower case; none for null."""
-    return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(LETTERS), F.lit(0))
+def words_in(docs: DataFrame, letters: int = 7) -> DataFrame:
+    """All runs of at least so many letters in the whole texts, with A to Z in lower case, as ``word`` after the other columns."""
+    runs = F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{letters},}}"), F.lit(0))
+    others = [c for c in docs.columns if c not in ("text", "word")]
+    # The outer form keeps Spark from matching each text again to see whether it has runs at all.
+    return docs.select(*others, F.explode_outer(runs).alias("word")).where("word IS NOT NULL").withColumn("word", F.translate("word", CAPITALS, SMALL))
 
 
-def count_words(docs: DataFrame, letters: int = 7, times: int = 2) -> DataFrame:
+def count_words(words: DataFrame, letters: int = 7, times: int = 2) -> DataFrame:
     """Words of at least so many letters that occur at least so often, as ``word, n``."""
-    words = docs.select(F.explode(F.filter(words_of(F.col("text")), lambda w: F.length(w) >= letters)).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= times)
+    return words.where(F.length("word") >= letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= times)
 
 
 def _rotations(words: DataFrame) -> DataFrame:
@@ -54,17 +56,29 @@ def near_words(words: DataFrame) -> DataFrame:
     Words are near each other if one letter is put in, left out or replaced.  Of
     equally frequent words, the one with the smallest code points is named.
     """
-    ends = F.struct((-F.col("n")).alias("less"), F.coalesce("word", F.concat(F.substring_index("rest", END, -1), "letter", F.substring_index("rest", END, 1))).alias("word"), "letter", "first")
-    groups = _rotations(words).groupBy("rest").agg(F.collect_list(ends).alias("words")).where(F.size("words") > 1)
-
-    def others(one: Column) -> Column:
-        # A whole rotation meets the words that have a letter more, if theirs is the one that counts.
-        meets = lambda other: (other["letter"] != one["letter"]) & ((other["letter"] != "") | one["first"]) & ((one["letter"] != "") | other["first"])
-        return F.filter("words", meets)
-
-    each = groups.select(F.explode(F.transform("words", lambda one: F.struct(one["word"].alias("word"), others(one).alias("near")))).alias("of")).select("of.*")
-    best = F.array_min(F.transform("near", lambda w: F.struct(w["less"], w["word"])))
-    found = each.where(F.size("near") > 0).groupBy("word").agg(F.sum(F.size("near")).alias("n_near"), F.min(best).alias("best"))
+    # Most rotations meet no other, and are gone before the groups are sorted.
+    group = Window.partitionBy("rest")
+    met = _rotations(words).withColumn("met", F.count("*").over(group)).where("met > 1")
+    word = F.coalesce("word", F.concat(F.substring_index("rest", END, -1), "letter", F.substring_index("rest", END, 1)))
+    met = met.select("rest", "first", (F.col("letter") == "").alias("whole"), F.struct((-F.col("n")).alias("less"), word.alias("word")).alias("own"))
+    # Of the words with a letter set aside, the two that are most frequent: one of them is the best for each other one.
+    order, every = group.orderBy("whole", "own"), (Window.unboundedPreceding, Window.unboundedFollowing)
+    over = lambda found: found.over(order.rowsBetween(*every))
+    scanned = met.select(
+        "own", "first", "whole",
+        over(F.first(F.when(~F.col("whole"), F.col("own")))).alias("best"),
+        over(F.nth_value(F.when(~F.col("whole"), F.col("own")), 2)).alias("second"),
+        over(F.count_if(~F.col("whole"))).alias("others"),
+        # The whole rotation meets the words that have a letter more, once each.
+        over(F.max(F.when(F.col("whole"), F.col("own")))).alias("shorter"),
+        over(F.min(F.when(F.col("first"), F.col("own")))).alias("longer"),
+        over(F.count_if("first")).alias("n_longer"),
+    )
+    shorter = F.when(F.col("first"), F.col("shorter"))
+    other = F.when(F.col("own") == F.col("best"), F.col("second")).otherwise(F.col("best"))
+    near = F.when(F.col("whole"), F.col("n_longer")).otherwise(F.col("others") - 1 + shorter.isNotNull().cast("int"))
+    each = scanned.select("own.word", near.alias("near"), F.when(F.col("whole"), F.col("longer")).otherwise(F.least(other, shorter)).alias("best"))
+    found = each.where("near > 0").groupBy("word").agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))
     return found.select("word", "n_near", F.col("best.word").alias("form"), (-F.col("best.less")).alias("form_n"))
 
 
