@@ -1,5 +1,7 @@
 """Run one job over a folder of tables: ``python -m logsieve JOB TABLES_DIR [--out PATH]``.
 
+``python -m logsieve live`` runs the live split; see :mod:`logsieve.streaming.live`.
+
 With ``--out`` the result is written as Parquet (split rows one folder per
 topic); without it a sample of the result is printed.  Under spark-submit the
 session comes from the submit settings.
@@ -9,9 +11,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from logsieve.plans import jobs
 from logsieve.session import build_session
+from logsieve.streaming import live
 
 
 def job_names() -> list[str]:
@@ -26,6 +30,9 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live.main(argv[1:])
     parser = argparse.ArgumentParser(prog="logsieve", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables_dir")

@@ -165,6 +165,13 @@ def split_logs(parsed: DataFrame, source: list[tuple[str, str]] | None = None) -
     return routed.select("topic", "value", *[alias for _, alias in source], "element_index", "reject_reason")
 
 
+def keyed_logs(parsed: DataFrame) -> DataFrame:
+    """The split with each log's device id (``common.mid``) as ``key``; set-aside rows have none."""
+    device = F.when(~F.col("status").isin(*J.REJECT_STATUSES), _log()["common"]["mid"])
+    keyed = parsed.withColumn("device", device.cast("string"))
+    return split_logs(keyed, [("topic", "src_topic"), ("partition", "src_partition"), ("offset", "src_offset"), ("device", "key")])
+
+
 def flat_outputs(parsed: DataFrame) -> DataFrame:
     """The four flat outputs as JSON messages, with the source of each row."""
     return split_logs(parsed).where(

@@ -1 +1 @@
-"""Jobs over a folder of tables, and the live Kafka deployment."""
+"""Jobs over a folder of tables."""

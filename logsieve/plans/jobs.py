@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import blocks as B
-from logsieve.functions.jsonlog import REJECT_STATUSES
 from logsieve.operators import counts, delivery, offsets, parse, quality, routes
 from logsieve.operators.joins import small_table
 from logsieve.session import run_dir
@@ -26,7 +25,9 @@ from logsieve.sinks import topics as topic_sink
 from logsieve.sources import logfiles
 from logsieve.sources.subscribe import subscribe
 from logsieve.sources.topics import TOPIC_COLUMNS, from_offsets, read_topic, read_topic_stream, spread_input
+from logsieve.streaming import live, once
 from logsieve.streaming import split_stream as S
+from logsieve.streaming.positions import TopicFolder
 
 # Deployment settings: the raw topic, its consumer groups and the replay point.
 RAW_TOPIC = "ODS_BASE_LOG"
@@ -35,6 +36,8 @@ AUDIT_GROUP = "ODS_BASE_LOG_AUDIT"
 REPLAY_FROM = "2026-03-05T12:00:00Z"
 BACKFILL_START = 100
 
+# The tables are complete: no file with earlier offsets is still to come.
+COMPLETE = "0 minutes"
 # Offsets of one bucket in the check of commits against output: 2^12.
 OFFSET_BUCKET_BITS = 12
 
@@ -349,18 +352,6 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("topic STRING, key STRING, value STRING").parquet(out).select("topic", "key", "value")
 
 
-def keyed_split(parsed: DataFrame) -> DataFrame:
-    """Split rows keyed by the log's device id (``common.mid``); set-aside rows have no key."""
-    src = [("topic", "src_topic"), ("partition", "src_partition"), ("offset", "src_offset")]
-    set_aside = F.col("status").isin(*REJECT_STATUSES)
-    keyed = parsed.withColumn("key", F.when(set_aside, F.lit(None)).otherwise(F.col("log.common.mid")))
-    rows = keyed.select(*[F.col(c).alias(a) for c, a in src], "key", F.inline(routes.split_routes()))
-    spread = F.concat_ws(":", F.col("src_partition").cast("string"), F.col("src_offset").cast("string"))
-    return rows.select(
-        "topic", F.col("key").cast("string").alias("key"), "value", topic_sink.key_partition(F.col("key"), spread=spread).alias("partition")
-    )
-
-
 def publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages in one folder per topic and partition.
 
@@ -369,7 +360,8 @@ def publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     and merges small ones, so no task holds a whole hot key.
     """
     out = os.path.join(run_dir(spark, "publish_keyed"), "topics")
-    keyed = keyed_split(parsed_topic(spark, tables_dir)).hint("rebalance", "topic", "partition")
+    keyed = topic_sink.keyed_messages(routes.keyed_logs(parsed_topic(spark, tables_dir)))
+    keyed = keyed.select("topic", "key", "value", "partition").hint("rebalance", "topic", "partition")
     keyed.write.mode("append").partitionBy("topic", "partition").parquet(out)
     return spark.read.schema("topic STRING, key STRING, value STRING, partition INT").parquet(out).select(
         "topic", "key", "value", "partition"
@@ -393,9 +385,10 @@ def stream_split_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     sink, ledger_path = os.path.join(work, "output"), os.path.join(work, "ledger")
     run_seq = offsets.next_run_seq(base_ledger(spark, tables_dir), MAIN_GROUP)
     run_seq_value = spark.range(1).select(run_seq.alias("r")).first()["r"]
-    stream = subscribe(spark, table_path(tables_dir, "ods_base_log"), RAW_TOPIC, starting="earliest")
+    path = table_path(tables_dir, "ods_base_log")
     query = S.start_split_with_commits(
-        spark, stream, sink, os.path.join(work, "checkpoint"), ledger_path, MAIN_GROUP, int(run_seq_value)
+        subscribe(spark, path, RAW_TOPIC, starting="earliest"), sink, os.path.join(work, "checkpoint"), ledger_path, MAIN_GROUP,
+        int(run_seq_value), TopicFolder(path, COMPLETE)
     )
     S.run_to_completion(query)
     return _read_split(spark, sink), ledger_sink.read_ledger(spark, ledger_path)
@@ -449,8 +442,21 @@ def atomic_output_and_offsets(spark: SparkSession, tables_dir: str) -> DataFrame
     work = run_dir(spark, "atomic")
     sink = os.path.join(work, "output")
     stream = read_topic_stream(spark, table_path(tables_dir, "ods_base_log"))
-    S.run_to_completion(S.start_split_once(stream, sink, os.path.join(work, "checkpoint")))
-    rows = _read_split(spark, sink)
+    S.run_to_completion(once.start_split_once(stream, sink, os.path.join(work, "checkpoint")))
+    rows = once.read_published(spark, sink)
     return rows.groupBy(F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition")).agg(
         (F.max("src_offset") + 1).alias("position")
     )
+
+
+def live_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that the live split sends for the main group, from its stored positions until it has caught up."""
+    work = run_dir(spark, "live_split")
+    group = consumer_groups(spark, tables_dir).where(F.col("group_id") == MAIN_GROUP).first()
+    job = live.LiveSplit(
+        source=table_path(tables_dir, "ods_base_log"), topic=RAW_TOPIC, group_id=MAIN_GROUP, output=os.path.join(work, "output"),
+        ledger=os.path.join(work, "ledger"), checkpoint=os.path.join(work, "checkpoint"),
+        earlier_ledger=table_path(tables_dir, "offset_ledger"), reset=group["auto_offset_reset"], patience=COMPLETE,
+    )
+    S.run_to_completion(job.start(spark))
+    return live.read_messages(spark, os.path.join(work, "output"))

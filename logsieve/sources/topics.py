@@ -24,9 +24,6 @@ TOPIC_SCHEMA = (
 )
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
-# Kafka's special start offsets in a startingOffsets document.
-KAFKA_EARLIEST, KAFKA_LATEST = -2, -1
-
 
 def spread_input(df: DataFrame) -> DataFrame:
     """Give a batch read at least one partition per core.
@@ -89,8 +86,8 @@ def kafka_source_options(
     """Options for ``spark.readStream.format("kafka")`` subscribing as a group.
 
     ``starting_offsets`` is ``"latest"``, ``"earliest"`` or a partition ->
-    offset mapping (inclusive).  Kafka's document must list every partition, so
-    callers pass :data:`KAFKA_EARLIEST` for partitions without a position.  An
+    offset mapping (inclusive).  Kafka's document must list every partition, with
+    -2 for the earliest offset.  An
     existing checkpoint overrides the start, as the connector documents.
     """
     if isinstance(starting_offsets, dict):
@@ -109,11 +106,6 @@ def kafka_source_options(
     return opts
 
 
-def read_kafka_stream(spark: SparkSession, **options) -> DataFrame:
-    """Streaming read of a Kafka topic (needs the Kafka connector on the classpath)."""
-    return spark.readStream.format("kafka").options(**kafka_source_options(**options)).load()
-
-
 def from_offsets(df: DataFrame, starts: dict[int, int] | Column | DataFrame) -> DataFrame:
     """Rows at or after each partition's start offset, inclusive.
 

@@ -1,6 +1,7 @@
 """Jobs that write or stream, checked against the batch split over a whole sample table."""
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -84,6 +85,11 @@ def test_publish(spark, folder, split_rows):
     assert Counter((r.topic, r.value) for r in unkeyed) == want
     keyed = jobs.publish_keyed(spark, folder).collect()
     assert Counter((r.topic, r.value) for r in keyed) == want
+    # Page, display, action and start messages carry the device they are keyed by.
+    flat = [r for r in keyed if r.topic not in ("_rejects", "DWD_ERROR_LOG_TOPIC")]
+    assert flat and all(r.key == json.loads(r.value).get("mid") for r in flat)
+    errors = [r for r in keyed if r.topic == "DWD_ERROR_LOG_TOPIC"]
+    assert errors and all(r.key == (json.loads(r.value).get("common") or {}).get("mid") for r in errors)
     seen = {}
     for r in keyed:
         if r.key is not None:

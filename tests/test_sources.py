@@ -56,18 +56,6 @@ def test_lines_stream_picks_up_new_files(spark, scratch):
     assert sorted(r.src_line for r in spark.read.parquet(sink).collect()) == [1, 3, 4, 6]
 
 
-def test_kafka_start_from_ledger(spark):
-    from logsieve.operators.offsets import LEDGER_SCHEMA
-    from logsieve.plans.deploy import kafka_starting_offsets
-
-    ledger = spark.createDataFrame(
-        [("T", "g", 0, 0, 50, 1, 0), ("T", "g", 0, 50, 20, 2, 0), ("T", "g", 2, 0, 9, 1, 0), ("T", "h", 1, 0, 3, 1, 0)],
-        LEDGER_SCHEMA,
-    )
-    assert kafka_starting_offsets(ledger, "T", "g", [0, 1, 2, 3]) == {0: 20, 1: -2, 2: 9, 3: -2}
-    assert kafka_starting_offsets(ledger, "T", "new", [0, 1], reset="earliest") == "earliest"
-
-
 def test_ingest_appends_to_the_topic(spark, scratch):
     folder = os.path.join(scratch, "lines")
     os.makedirs(folder)

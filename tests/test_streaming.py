@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 import os
+import time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 from logsieve.operators import offsets, parse, routes
 from logsieve.sinks import ledger as ledger_sink
 from logsieve.sources.subscribe import subscribe
-from logsieve.sources.topics import TOPIC_SCHEMA, read_topic_stream
+from logsieve.sources.topics import TOPIC_SCHEMA, read_topic, read_topic_stream
+from logsieve.streaming import once, positions
 from logsieve.streaming import split_stream as S
+from logsieve.streaming.positions import TopicFolder
 from tests.helpers import canonical, topic_rows
 
 LOGS = [
@@ -68,7 +72,7 @@ def test_stream_equals_batch_and_commits_follow(spark, scratch, topic_dir):
     folder, rows = topic_dir
     sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
     stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
-    q = S.start_split_with_commits(spark, stream, sink, ckpt, ledger, "G", run_seq=3, available_now=True)
+    q = S.start_split_with_commits(stream, sink, ckpt, ledger, "G", run_seq=3, topic=TopicFolder(folder), available_now=True)
     S.run_to_completion(q)
     batch = routes.split_logs(parse.parse_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     out = spark.read.parquet(sink)
@@ -95,13 +99,15 @@ def test_crash_between_write_and_commit_repeats_nothing(spark, scratch, topic_di
     folder, rows = topic_dir
     sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
     stream = read_topic_stream(spark, folder)
-    crashing = stream.writeStream.foreachBatch(_CrashAfterWrite(S.folder_output(sink), ledger, "G", 1)).option("checkpointLocation", ckpt)
+    output = S.FolderOutput(sink)
+    output.begin(spark, ckpt)
+    crashing = stream.writeStream.foreachBatch(_CrashAfterWrite(output, ledger, "G", 1)).option("checkpointLocation", ckpt)
     q = crashing.trigger(availableNow=True).start()
     with pytest.raises(Exception):
         q.processAllAvailable()
     q.stop()
     assert ledger_sink.read_ledger(spark, ledger).count() == 0, "no position moved without durable output"
-    q = S.start_split_with_commits(spark, read_topic_stream(spark, folder), sink, ckpt, ledger, "G", 2, available_now=True)
+    q = S.start_split_with_commits(read_topic_stream(spark, folder), sink, ckpt, ledger, "G", 2, available_now=True)
     S.run_to_completion(q)
     batch = routes.split_logs(parse.parse_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     assert _split_rows(spark.read.parquet(sink).select(*routes.SPLIT_COLUMNS)) == _split_rows(batch)
@@ -164,7 +170,7 @@ def test_commits_chain_across_a_hole_at_a_batch_boundary(spark, scratch):
     _land(spark, folder, later, "b")
     sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
     stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
-    S.run_to_completion(S.start_split_with_commits(spark, stream, sink, ckpt, ledger, "G", 1, available_now=True))
+    S.run_to_completion(S.start_split_with_commits(stream, sink, ckpt, ledger, "G", 1, TopicFolder(folder, "0 minutes"), available_now=True))
     got = sorted((r.batch_id, r.from_offset, r.until_offset) for r in ledger_sink.read_ledger(spark, ledger).collect())
     assert got == [(0, 0, 4), (1, 4, 10)]
     assert offsets.ledger_continuity_check(ledger_sink.read_ledger(spark, ledger)).count() == 0
@@ -179,8 +185,8 @@ def test_late_messages_reach_the_sink_once(spark, scratch):
 
     def run():
         stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
-        S.run_to_completion(S.start_split_once(stream, sink, checkpoint))
-        return _split_rows(spark.read.parquet(sink))
+        S.run_to_completion(once.start_split_once(stream, sink, checkpoint))
+        return _split_rows(once.read_published(spark, sink))
 
     _land(spark, folder, [r for r in rows if r[3] == 0], "a")
     run()
@@ -198,13 +204,88 @@ def test_commits_go_on_where_the_ledger_ends(spark, scratch):
     os.makedirs(folder)
     rows = topic_rows(LOGS)
     _land(spark, folder, rows[:4], "a")
-    for run, checkpoint in ((1, "one"), (2, "two")):
-        stream = read_topic_stream(spark, folder)
-        S.run_to_completion(S.start_split_with_commits(spark, stream, sink, os.path.join(scratch, checkpoint), ledger, "g", run))
-    assert ledger_sink.read_ledger(spark, ledger).count() == 1
+
+    def run(number, checkpoint):
+        query = S.start_split_with_commits(read_topic_stream(spark, folder), sink, os.path.join(scratch, checkpoint), ledger, "g", number, TopicFolder(folder, "0 minutes"))
+        S.run_to_completion(query)
+        return sorted((r.run_seq, r.from_offset, r.until_offset) for r in ledger_sink.read_ledger(spark, ledger).collect())
+
+    run(1, "one")
+    assert run(2, "two") == [(1, 0, 4), (2, 4, 4)]
     _land(spark, folder, [(*r[:4], r[4] + 4, *r[5:]) for r in rows[4:]], "b")
-    stream = read_topic_stream(spark, folder)
-    S.run_to_completion(S.start_split_with_commits(spark, stream, sink, os.path.join(scratch, "two"), ledger, "g", 3))
-    commits = ledger_sink.read_ledger(spark, ledger)
-    assert offsets.ledger_continuity_check(commits).count() == 0
-    assert commits.agg(F.max("until_offset")).first()[0] == 12
+    assert run(3, "two")[2:] == [(3, 4, 12)]
+    assert offsets.ledger_continuity_check(ledger_sink.read_ledger(spark, ledger)).count() == 0
+    # The second run had a checkpoint of its own: it read the topic again and replaced nothing.
+    assert spark.read.parquet(sink).where("src_offset = 0").select("run").distinct().count() == 2
+
+
+def _age(folder, name, seconds):
+    then = time.time() - seconds
+    os.utime(os.path.join(folder, f"{name}.parquet"), (then, then))
+
+
+@pytest.mark.parametrize("both_there", [True, False])
+def test_positions_wait_for_earlier_messages(spark, scratch, both_there):
+    """Offsets 4 to 7 are read first; a stop before 0 to 3 are written loses nothing."""
+    folder, sink, ledger = (os.path.join(scratch, x) for x in ("topic", "sink", "ledger"))
+    os.makedirs(folder)
+    rows = topic_rows(LOGS)
+    _land(spark, folder, rows[4:], "later")
+    if both_there:
+        _land(spark, folder, rows[:4], "earlier")
+        _age(folder, "later", 100)
+    output = S.FolderOutput(sink)
+    output.begin(spark, os.path.join(scratch, "checkpoint"))
+    commit = S._CommitAfterWrite(output, ledger, "g", 1, TopicFolder(folder))
+    batch = lambda name: spark.read.schema(TOPIC_SCHEMA).parquet(os.path.join(folder, f"{name}.parquet"))
+    restored = lambda: [r["offset"] for r in offsets.restore_offsets(ledger_sink.read_ledger(spark, ledger), "ODS_BASE_LOG", "g").collect()]
+    commit(batch("later"), 0)
+    assert restored() == [0]
+    if not both_there:
+        _land(spark, folder, rows[:4], "earlier")
+    # Started anew from the ledger, the job reads everything.
+    stream = subscribe(spark, folder, "ODS_BASE_LOG", {0: restored()[0]})
+    S.run_to_completion(S.start_split_with_commits(stream, f"{sink}-2", f"{scratch}/new", f"{scratch}/ledger-2", "g", 2, TopicFolder(folder)))
+    assert _split_rows(spark.read.parquet(f"{sink}-2")) == _split_rows(routes.split_logs(parse.parse_messages(spark.createDataFrame(rows, TOPIC_SCHEMA))))
+    # Going on instead, it knows that the later ones are written.
+    commit(batch("earlier"), 1)
+    assert restored() == [8]
+
+
+def test_missing_offsets_hold_a_position_for_a_while(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    os.makedirs(folder)
+    rows = topic_rows(LOGS)
+    _land(spark, folder, rows[:3], "a")
+    _land(spark, folder, rows[5:], "b")
+    reached = lambda: positions.reached(read_topic(spark, folder), {}, TopicFolder(folder))
+    assert reached() == {("ODS_BASE_LOG", 0): (0, 3, 8)}
+    _age(folder, "b", 3600)
+    assert reached() == {("ODS_BASE_LOG", 0): (0, 8, 8)}
+
+
+def test_new_checkpoint_keeps_the_published_rows(spark, scratch):
+    """Two checkpoints write to one sink in turn: every message is there once, and half a batch is never seen."""
+    folder, sink = (os.path.join(scratch, x) for x in ("topic", "sink"))
+    os.makedirs(folder)
+    rows = topic_rows(LOGS * 2, partitions=2)
+    want = lambda held: _split_rows(routes.split_logs(parse.parse_messages(spark.createDataFrame(held, TOPIC_SCHEMA))))
+    run = lambda name: S.run_to_completion(once.start_split_once(read_topic_stream(spark, folder), sink, os.path.join(scratch, name)))
+    assert once.read_published(spark, sink).count() == 0
+    _land(spark, folder, rows[:6] + rows[8:10], "a")
+    run("one")
+    assert _split_rows(once.read_published(spark, sink)) == want(rows[:6] + rows[8:10])
+    _land(spark, folder, rows[4:], "b")
+    run("two")
+    assert _split_rows(once.read_published(spark, sink)) == want(rows)
+    run("one")
+    assert len({r["src_offset"] for r in once.read_published(spark, sink).collect()}) == 8
+    # Files of a batch that was cut off are not in the sink's log.
+    spark.read.parquet(os.path.join(folder, "a.parquet")).selectExpr("topic", "'x' AS value").write.mode("append").partitionBy("topic").parquet(
+        os.path.join(sink, f"run={spark.read.text(f'{sink}/runs').first()[0]}"))
+    assert once.read_published(spark, sink).where("value = 'x'").count() == 0
+
+
+def test_ranges_of_seen_offsets():
+    firsts, lasts = once.merge_ranges(np.array([5, 1, 9, 2]), np.array([7, 1, 9, 4]))
+    assert (firsts.tolist(), lasts.tolist()) == ([1, 9], [7, 9])
