@@ -20,6 +20,8 @@ Two rules drive the design:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +55,11 @@ JSON_OPTIONS = {
 
 # A decimal number written as text: optional sign, digits, optional fraction.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\\z"
-# How the parser writes a JSON number of 10^7 or more that has a fraction or an exponent.
-_EXPONENT_TEXT = r"^-?[0-9][.][0-9]+E([7-9]|[1-9][0-9]+)\\z"
+# Leaves that are read as longs; all others are read as text.
+LONG_LEAVES = ["ts", "during_time", "loading_time", "open_ad_ms", "open_ad_skip_ms"]
+# Tells a number in exponent form from a string that looks like one, in leaves that are read as longs.
+_NUMBER_MARK = "\ue000"
+_EXPONENT = "[eE][+-]?[0-9]+"
 
 # Routing statuses, in the order they are tested.
 EMPTY, MALFORMED, ERROR, MISSING_COMMON, UNROUTED, OK = (
@@ -67,6 +72,26 @@ def decode_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _member(names: list[str], number: str) -> str:
+    """Pattern of a member of an object whose value is such a number.
+
+    In valid JSON, quotes within a string are escaped, so it never matches there.
+    """
+    return rf'([{{,]\s*"(?:{"|".join(names)})"\s*:\s*)({number})(?=\s*[,}}])'
+
+
+def spelled_numbers(text: Column) -> Column:
+    """Quote the numbers with a fraction or an exponent, which the parser would write in another way.
+
+    So 12.50 is read as it was sent.
+    """
+    leaves = sorted(set(re.findall(r"(\w+)`?:STRING", LOG_SCHEMA)))
+    marked = F.regexp_replace(text, _member(LONG_LEAVES, f"-?[0-9]+(?:[.][0-9]+)?{_EXPONENT}"), f'$1"{_NUMBER_MARK}$2"')
+    spelled = F.regexp_replace(marked, _member(leaves, f"-?[0-9]+(?:[.][0-9]+(?:{_EXPONENT})?|{_EXPONENT})"), '$1"$2"')
+    # Few logs have such numbers; a short pattern finds them faster.
+    return F.when(text.rlike(r":\s*-?[0-9]+[.eE]"), spelled).otherwise(text)
+
+
 def parse_log(text: Column, schema: str = LOG_SCHEMA) -> Column:
     """Parse text into the log struct (null for null or blank text)."""
     return F.from_json(text, schema, JSON_OPTIONS)
@@ -81,16 +106,27 @@ def is_blank(text: Column, parsed: Column) -> Column:
     return parsed.isNull() | (parsed["_corrupt_record"].isNotNull() & text.rlike(r"^\s*$"))
 
 
+def is_whole(text: Column) -> Column:
+    """True when text is one complete JSON value, with nothing after it.
+
+    Put into an object before one more member, a whole value makes an object of two
+    members.  The other member is named by a hash of the text, so no text can bring it
+    along itself.
+    """
+    end = F.xxhash64(text).cast("string")
+    members = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"'), end, F.lit('":0}')))
+    return F.coalesce(members == F.array(F.lit("value"), end), F.lit(False))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when text is one complete JSON object.
 
     The parser stops after the first object, so text that follows it - a second
-    log, say - would be lost without notice.  Put into an array before one more
-    element, whole objects make two elements; anything else makes none or more.
+    log, say - would be lost without notice; see :func:`is_whole`.
     When the parse flagged the record, ``json_object_keys`` tells a complete object
     with a wrongly typed field apart from truncated or non-object text.
     """
-    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    whole = is_whole(text)
     return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed["_corrupt_record"].isNull(), whole)
@@ -115,15 +151,14 @@ def long_sql(x: str) -> str:
     """SQL that coerces the text leaf ``x`` to a long, 0 when missing or not a number.
 
     Decimal text (sign, digits, optional fraction) is truncated toward zero
-    from its own digits.  The parser writes large JSON numbers with a fraction in
-    exponent form (``1.77264007037725E12``); those go through a wide decimal and
-    are truncated the same way.  Anything else, and values
-    outside the long range, give 0.
+    from its own digits.  Numbers in exponent form (see :func:`spelled_numbers`) go
+    through a wide decimal and are truncated the same way.  Anything else, strings in
+    exponent form included, and values outside the long range give 0.
     """
     return (
         f"CAST(coalesce(CASE WHEN {x} RLIKE '{_DECIMAL_TEXT}' "
         f"THEN try_cast(regexp_extract({x}, '^([+-]?[0-9]+)', 1) AS BIGINT) "
-        f"WHEN {x} RLIKE '{_EXPONENT_TEXT}' THEN try_cast(try_cast({x} AS DECIMAL(38,18)) AS BIGINT) END, 0) AS BIGINT)"
+        f"WHEN startswith({x}, '{_NUMBER_MARK}') THEN try_cast(try_cast(substring({x}, 2) AS DECIMAL(38,18)) AS BIGINT) END, 0) AS BIGINT)"
     )
 
 

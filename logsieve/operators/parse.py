@@ -34,7 +34,7 @@ def parse_messages(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     carried = keep if keep is not None else [c for c in df.columns if c not in _DROPPED]
     parsed = df.select(
         *carried,
-        F.inline(F.array(F.struct(text.alias("text"), J.parse_log(text).alias("log")))),
+        F.inline(F.array(F.struct(text.alias("text"), J.parse_log(J.spelled_numbers(text)).alias("log")))),
     )
     return parsed.withColumn("status", J.routing_status(F.col("text"), F.col("log")))
 

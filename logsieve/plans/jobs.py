@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions import blocks as B
-from logsieve.operators import counts, delivery, offsets, parse, quality, routes
+from logsieve.operators import activity, census, counts, delivery, offsets, parse, quality, routes
 from logsieve.operators.joins import small_table
 from logsieve.session import run_dir
 from logsieve.sinks import ledger as ledger_sink
@@ -174,6 +174,31 @@ def reject_reasons_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reject_reasons_by_device(parse.parse_messages(topic, keep=["key", "timestamp"]))
 
 
+def page_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.page_sessions(parsed_topic(spark, tables_dir))
+
+
+def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table of all devices, written and read back."""
+    table = os.path.join(run_dir(spark, "device_daily_summary"), "days")
+    activity.store_days(activity.device_days(parsed_topic(spark, tables_dir)), table, load=1)
+    return activity.read_days(spark, table)
+
+
+def item_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.item_engagement(parsed_topic(spark, tables_dir))
+
+
+def release_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.release_health(parsed_topic(spark, tables_dir))
+
+
+def log_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All fields of the raw logs; lets the session read objects that repeat a name."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return census.field_census(raw_topic(spark, tables_dir, spread=True))
+
+
 def idempotent_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     once = delivery.distinct_messages(raw_topic(spark, tables_dir))
     return routes.split_logs(parse.parse_messages(once))
