@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +28,8 @@ from logsieve.llm.tables import written
 # text then starts a sentence of its own.
 SENTENCE = re.compile(r"(?<=[.!?,;:|])\s+|\n+|(?<=\s)(?=[^\W\d_a-zà-öø-ÿ])")
 WORD = re.compile(r"\S+")
+# Shorter sentences in a row are one; a list of names is not many sentences.
+SHORT = 6
 # Sentences of more words are cut.  Of so many words in a row, one at least begins a piece: 50 words then
 # hold a whole span, also where the words beside them change the cuts near their ends.
 LONG, WINDOW = 10, 10
@@ -51,13 +53,14 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
         cuts.append((at, m.start()))
         at = m.end()
     cuts.append((at, len(text)))
+    own = [(a, b, words) for a, b in cuts if (words := text[a:b].split())]
     found = []
-    for a, b in cuts:
-        words = text[a:b].split()
-        if len(words) > LONG:
-            found += pieces(text, a, b)
-        elif words:
-            found.append((a, b, words))
+    for short, several in groupby(own, lambda part: len(part[2]) < SHORT):
+        several = list(several)
+        if short:
+            several = [(several[0][0], several[-1][1], [word for _, _, words in several for word in words])]
+        for a, b, words in several:
+            found += pieces(text, a, b) if len(words) > LONG else [(a, b, words)]
     return found
 
 
