@@ -85,12 +85,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit numbers."""
-        split = [t.encode().lower().split() for t in texts]
+        split = [t.encode().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         own = {}
         for raw in set().union(*split):
-            word = raw.decode()
+            if not raw.isascii() or b"<|" in raw:  # accents can change what lower case and punctuation are
+                own[raw] = self._remembered(raw.decode())
+                continue
+            word = raw.lower().decode()
             stem = word.rstrip(_PUNCTUATION)
             # Most words also occur with a comma or a full stop.
             apart = stem != word and stem and stem[-1].isalnum() and "'" not in word

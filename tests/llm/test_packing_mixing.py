@@ -59,6 +59,18 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert y == (x + n if a == b else 0)
 
 
+def test_words_have_the_tokenizers_ids_whatever_they_are_made_of():
+    """Short made-up texts of letters, marks, punctuation, spaces and special tokens in any case."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(16)
+    parts = ["J\u030c", "h\u0331", "T\u0308", "\u0130", ";", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "'", "'s", "É", "ß", "ẞ", "Σ", "ς", "\u0301", "\u00a0", "\u3000", "日", "½", "7", "42", "...", ",", "!", "a", "B", "The", "word", " ", " ", "\n", "\t", "\x1c", "\x85", "_", "-", "😀", "\u200d", "|"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(10_000)]
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    for text, ids in zip(texts, packing.WordEncoder(tokenizer_definition()).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_budget_is_shared_up_to_twice_the_size():
     sizes = {"a": 100, "b": 1000, "c": 0, None: 400}
     targets = mixing.share_budget(sizes, mixing.cycled_weights(list(sizes)), 1.5 * 1500)
