@@ -1,30 +1,33 @@
 """Reject documents by repetition and by the perplexity of their characters.
 
 An n-gram model with modified Kneser-Ney smoothing is counted over the whole
-corpus, one for each language.  A gram is hashed by packing eight bits of each
-character into one number, so a language has 2^24 grams at most however large the
-corpus is.  The model is kept in sorted arrays of these hashes, which are looked
-up by binary search.  A document is rejected if the perplexity of its text lies
-outside the band that is usual for its language: above it is noise, below it is
-text that says the same over and over.
+corpus, one for each language.  It is a table that grows with the corpus and never
+leaves the cluster.  Texts are scored in blocks: each gets the part of the model
+that its texts need as sorted arrays of 64-bit hashes, which are looked up by
+binary search.  A gram that occurs once is scored as if the model had not seen it,
+so noise does not become usual by being counted.  A document is rejected if the
+perplexity of its text lies outside the band that is usual for its language: above
+it is noise, below it is text that says the same over and over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.tables import written
 
-BITS, ORDER = 8, 3
+ORDER = 4  # characters of a gram
+BLOCK = 1 << 25  # characters of texts that are scored together
+TOGETHER = 1 << 22  # characters whose grams are sorted at once
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 # Random odd factors: sums over a window are equal only for equal windows, but for a chance of 2^-64.
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -56,107 +59,113 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def grams(text: str) -> np.ndarray:
-    """Hashes of the grams that end at each character; two line breaks stand before the text."""
-    codes = np.frombuffer(("\n\n" + text).encode("utf-32-le"), "<u4")
-    codes = (codes ^ (codes >> BITS)) & ((1 << BITS) - 1)
-    return (codes[:-2] << 2 * BITS) | (codes[1:-1] << BITS) | codes[2:]
-
-
-class Level(NamedTuple):
-    """One order of a model: log probabilities of grams, and what contexts leave to the order below."""
-
-    grams: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_rest: np.ndarray
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
+def grams(text: str, order: int) -> np.ndarray:
+    """Hashes of the grams that end at each character; line breaks stand before the text."""
+    codes = np.frombuffer(("\n" * (order - 1) + text).encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes = np.zeros(len(text), np.uint64)
+    for j in range(order):
+        hashes += (codes[j:j + len(text)] + np.uint64(1)) * _FACTORS[j]
+        hashes ^= hashes >> np.uint64(29)
+    return hashes.view(np.int64)
+
+
+def counted_grams(texts: Iterable[str], order: int) -> pd.DataFrame:
+    """The different grams of some texts, as ``hash, gram, n``; long texts are taken in parts."""
+    found: dict[int, list] = {}
+    parts, size = [], 0
+
+    def count() -> None:
+        hashes, at, n = np.unique(np.concatenate([grams(text, order)[from_:] for text, from_ in parts]), return_index=True, return_counts=True)
+        ends = np.cumsum([len(text) - from_ for text, from_ in parts])
+        of = np.searchsorted(ends, at, side="right")
+        for h, i, end, k in zip(hashes.tolist(), of.tolist(), (ends[of] - at).tolist(), n.tolist()):
+            if h in found:
+                found[h][1] += k
+            else:
+                stop = len(parts[i][0]) - end + 1
+                found[h] = [("\n" * (order - 1) + parts[i][0][max(0, stop - order):stop])[-order:], k]
+
+    for text in texts:
+        for start in range(0, len(text), TOGETHER):
+            before = min(start, order - 1)  # grams reach back over the cut
+            parts.append((text[start - before:start + TOGETHER], before))
+            size += len(parts[-1][0])
+            if size >= TOGETHER:
+                count()
+                parts, size = [], 0
+    if parts:
+        count()
+    return pd.DataFrame([(h, gram, n) for h, (gram, n) in found.items()], columns=["hash", "gram", "n"])
+
+
+def smoothed(counted: DataFrame, order: int) -> DataFrame:
+    """Modified Kneser-Ney log probabilities of each gram's last character after the others.
+
+    ``counted`` has ``lang, gram, n``, a row for each gram of ``order`` characters;
+    the result has ``lang, gram, log_p, log_p_elsewhere``.  The second is what the
+    model would give a gram that occurs only once if it had not seen that one.
+    """
+    levels = [counted]
+    for _ in range(order - 1):  # below the top, a gram counts once for each character before it
+        levels.append(levels[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n")))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        those = [F.greatest(F.lit(1), F.count_if(F.col("n") == k)).alias(f"n{k}") for k in (1, 2, 3, 4)]
+        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+        less = [F.least(F.lit(k - 0.1), F.greatest(F.lit(0.1), k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}"))) for k in (1, 2, 3)]
+        discounts = level.groupBy(F.col("lang").alias("of")).agg(*those, F.count("*").alias("distinct")).select("of", F.array(*less).alias("less"), "distinct")
+        context = Window.partitionBy("lang", F.substring("gram", 1, size - 1)) if size > 1 else Window.partitionBy("lang")
+        known = level.join(discounts, F.col("lang").eqNullSafe(F.col("of"))).drop("of")
+        known = known.withColumn("taken", F.get("less", F.least("n", F.lit(3)).cast("int") - 1))
+        known = known.withColumn("total", F.sum("n").over(context)).withColumn("rest", F.sum("taken").over(context) / F.col("total"))
+        if lower is None:
+            known = known.withColumn("below", 1 / F.col("distinct"))
+        else:
+            shorter = lower.select(F.col("lang").alias("of"), F.col("gram").alias("end"), F.col("p").alias("below"))
+            known = known.join(shorter, F.col("lang").eqNullSafe(F.col("of")) & (F.expr("substring(gram, 2)") == F.col("end")))
+        p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("rest") * F.col("below")
+        elsewhere = F.when(F.col("total") == F.col("n"), F.col("below")).otherwise(F.col("rest") * F.col("below"))
+        lower = known.select("lang", "gram", "n", p.alias("p"), F.when(F.col("n") == 1, elsewhere).otherwise(p).alias("elsewhere"))
+        if size < order:
+            lower = written(lower, "model")
+    return lower.select("lang", "gram", F.log("p").alias("log_p"), F.log("elsewhere").alias("log_p_elsewhere"))
+
+
+def text_measures(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Counts and mean log perplexity of every text; null texts have no words and no perplexity.
+
+    The documents are dealt into blocks of about ``BLOCK`` characters.  A block asks
+    for the probabilities of its own different grams, so the model stays spread over
+    the cluster, and what travels is small beside the texts.
+    """
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK + 1)).alias("block")
+    dealt = docs.select(block, "doc_id", "lang", "text")
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes from counts of 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.9, 1.9, 2.9])
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        found = [counted_grams(texts, order).assign(lang=None if pd.isna(lang) else lang) for lang, texts in group.groupby("lang", dropna=False)["text"]]
+        return pd.concat(found).assign(block=group["block"].iloc[0])[["block", "lang", "hash", "gram", "n"]]
 
+    asked = written(dealt.where("text > ''").groupBy("block").applyInPandas(count, "block long, lang string, hash long, gram string, n long"), "grams")
+    model = written(smoothed(asked.groupBy("lang", "gram").agg(F.sum("n").alias("n")), order), "model")
+    wanted = asked.select("block", F.col("lang").alias("of"), "hash", F.col("gram").alias("own"))
+    answers = wanted.join(model, F.col("lang").eqNullSafe(F.col("of")) & (F.col("gram") == F.col("own"))).select("block", "lang", "hash", F.col("log_p_elsewhere").cast("float").alias("log_p"))
 
-def smoothed(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The levels of a model from the counts of its longest grams, shortest first."""
-    tables = [(keys, counts)]
-    for n in range(ORDER - 1, 0, -1):  # below the top, a gram counts once for each character before it
-        tables.append(np.unique(tables[-1][0] & ((1 << BITS * n) - 1), return_counts=True))
-    levels: list[Level] = []
-    for own, count in reversed(tables):
-        contexts, of = np.unique(own >> BITS, return_inverse=True)
-        taken = _discounts(count)[np.minimum(count, 3) - 1]
-        total = np.bincount(of, count)
-        rest = np.bincount(of, taken) / total
-        if levels:
-            at, _ = _find(levels[-1].grams, own & ((1 << BITS * len(levels)) - 1))
-            lower = np.exp(levels[-1].log_p[at])
-        else:
-            lower = np.full(len(own), 1 / (1 << BITS))
-        p = (count - taken) / total[of] + rest[of] * lower
-        levels.append(Level(own, np.log(p), contexts, np.log(rest)))
-    return levels
-
-
-def log_probability(levels: list[Level], wanted: np.ndarray) -> np.ndarray:
-    """Log probability of each gram's last character after the others."""
-    if not levels:
-        return np.full(len(wanted), -BITS * np.log(2))
-    level, n = levels[-1], len(levels)
-    at, known = _find(level.grams, wanted)
-    out = level.log_p[at]
-    if not known.all():
-        other = wanted[~known]
-        context, seen = _find(level.contexts, other >> BITS)
-        out[~known] = np.where(seen, level.log_rest[context], 0.0) + log_probability(levels[:-1], other & ((1 << BITS * (n - 1)) - 1))
-    return out
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each gram occurs in the texts of each language: ``lang, gram, n``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                for lang, texts in batch.iloc[at:at + 2000].groupby("lang", dropna=False)["text"]:
-                    found, n = np.unique(np.concatenate([grams(t) for t in texts]), return_counts=True)
-                    yield pd.DataFrame({"lang": None if pd.isna(lang) else lang, "gram": found.astype("int64"), "n": n})
-
-    emitted = docs.where("text > ''").select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
-    return emitted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def language_models(docs: DataFrame) -> dict[str | None, list[Level]]:
-    """A model for each language, null being one of its own."""
-    counted = count_grams(docs).toPandas()
-    models = {}
-    for lang, own in counted.groupby("lang", dropna=False):
-        own = own.sort_values("gram")
-        models[None if pd.isna(lang) else lang] = smoothed(own["gram"].to_numpy(), own["n"].to_numpy())
-    return models
-
-
-def text_measures(docs: DataFrame, models: dict[str | None, list[Level]]) -> DataFrame:
-    """Counts and mean log perplexity of every text; null texts have no words and no perplexity."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
-    def measure(langs: pd.Series, texts: pd.Series) -> pd.DataFrame:
+    def measure(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for lang, text in zip(langs, texts):
-            text = text or ""
+        models = {None if pd.isna(lang) else lang: own.sort_values("hash") for lang, own in known.groupby("lang", dropna=False)}
+        arrays = {lang: (own["hash"].to_numpy(), own["log_p"].to_numpy(np.float64)) for lang, own in models.items()}
+        for doc_id, lang, text in group[["doc_id", "lang", "text"]].itertuples(index=False):
+            lang, text, loss = None if pd.isna(lang) else lang, text or "", None
+            if text:
+                hashes, log_p = arrays[lang]
+                loss = -float(log_p[np.searchsorted(hashes, grams(text, order))].mean())
             words = text.encode().split()
-            loss = -float(log_probability(shared.value.get(lang, []), grams(text).astype(np.int64)).mean()) if text else None
-            rows.append((len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words), loss))
-        return pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+            rows.append((doc_id, lang, len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(words), loss))
+        out = pd.DataFrame(rows, columns=[x.split()[0] for x in MEASURES.split(", ")])
+        return out.assign(doc_id=out["doc_id"].astype("Int64"))
 
-    return docs.select("doc_id", "lang", measure("lang", "text").alias("of")).select("doc_id", "lang", "of.*")
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(measure, MEASURES)
 
 
 def judge_quality(docs: DataFrame, least_words: int = 20, repeat_percent: int = 30, width: float = 5.0, noise: float = 1.0) -> DataFrame:
@@ -169,13 +178,13 @@ def judge_quality(docs: DataFrame, least_words: int = 20, repeat_percent: int =
     band.  Short texts vary more, so the band is wider by ``noise`` over the square
     root of their characters.  Null and empty texts fail the base rules.  Every row gives one row.
     """
-    measured = written(text_measures(docs, language_models(docs)), "measures")
+    measured = written(text_measures(docs), "measures")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
     bands = judged.where("not base_failed").groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000).alias("q"))
     low = F.col("q")[1] - width * (F.col("q")[1] - F.col("q")[0])
     high = F.col("q")[1] + width * (F.col("q")[2] - F.col("q")[1])
-    joined = judged.join(F.broadcast(bands.select("of", low.alias("low"), high.alias("high"))), F.col("lang").eqNullSafe(F.col("of")), "left")
+    joined = judged.join(bands.select("of", low.alias("low"), high.alias("high")), F.col("lang").eqNullSafe(F.col("of")), "left")
     slack = noise / F.sqrt(F.greatest("word_chars", F.lit(1)))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("low") - slack, F.col("high") + slack), F.lit(True))
     return joined.drop("of").withColumn("kept", ~F.col("base_failed") & inside)

@@ -61,13 +61,49 @@ def test_repeated_words_and_lines():
     assert quality.repeated_lines("a\n\na\nb\n \n \na ") == 1
 
 
-def test_model_gives_probabilities():
-    text = "the cat sat on the mat. the dog sat on the log. " * 3
-    keys, counts = (x.astype("int64") for x in quality.np.unique(quality.grams(text), return_counts=True))
-    levels = quality.smoothed(keys, counts)
-    for context in ("th", "zz", "\n\n"):
-        every = quality.np.array([quality.grams(context + chr(c))[-1] for c in range(256)]).astype("int64")
-        assert math.isclose(quality.np.exp(quality.log_probability(levels, every)).sum(), 1, rel_tol=1e-6)
+def brute_force_model(text, order):
+    """Modified Kneser-Ney by its formula: the probability of any character after any context."""
+    padded = "\n" * (order - 1) + text
+    levels = [Counter(padded[i:i + order] for i in range(len(text)))]
+    for _ in range(order - 1):
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+
+    def p(gram):
+        if not gram:
+            return 1 / len(levels[-1])
+        counts = levels[order - len(gram)]
+        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        less = [0, *(min(k - 0.1, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+        after = [c for other, c in counts.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        return (counts[gram] - less[min(3, counts[gram])] + sum(less[min(3, c)] for c in after) * p(gram[1:])) / sum(after)
+
+    return levels[0], p
+
+
+def test_model_equals_the_formula(spark):
+    text = "the cat sat on the mat. the dog sat on the log. \u65e5\u672c the end" * 2
+    for order in (2, 4):
+        counts, p = brute_force_model(text, order)
+        assert math.isclose(sum(p("the"[:order - 1] + c) for c in set(text)), 1)
+        found = quality.counted_grams([text], order)
+        assert dict(zip(found["gram"], found["n"])) == counts
+        df = spark.createDataFrame([(lang, g, n) for lang in ("en", None) for g, n in counts.items()], "lang string, gram string, n long")
+        got = quality.smoothed(df, order).collect()
+        assert len(got) == 2 * len(counts)
+        assert all(math.isclose(math.exp(r.log_p), p(r.gram)) for r in got)
+        assert all(r.log_p_elsewhere == r.log_p if counts[r.gram] > 1 else r.log_p_elsewhere < r.log_p for r in got)
+
+
+def test_grams_of_long_texts_are_counted_across_the_cuts(monkeypatch):
+    rng = random.Random(15)
+    texts = ["".join(rng.choices("ab\u00e9\u65e5\U0001f600", k=rng.randrange(60))) for _ in range(50)]
+    want = Counter(("\n\n" + t)[i:i + 3] for t in texts for i in range(len(t)))
+    monkeypatch.setattr(quality, "TOGETHER", 7)
+    found = quality.counted_grams(texts, 3)
+    assert dict(zip(found["gram"], found["n"])) == want
 
 
 def test_quality_rejects_noise_and_keeps_odd_rows(spark):
