@@ -41,3 +41,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         state = after
         links = written(_pull_in(_pull_up(links)), "links")
+
+
+def named_components(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """The smallest ``first`` of each fingerprint's component, as ``fingerprint, component_id``.
+
+    ``first`` has ``fingerprint, first`` and ``roots`` has ``fingerprint, root`` for
+    those that are linked.  Both sides of the last join are written tables, so
+    Spark can split a component that holds most of the fingerprints.
+    """
+    rooted = written(first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+    names = written(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components")
+    return rooted.join(names, "root").select("fingerprint", "component_id")

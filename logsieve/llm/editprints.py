@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.components import connected_components
+from logsieve.llm.components import connected_components, named_components
 from logsieve.llm.tables import written
 
 BITS = 256
@@ -178,8 +178,14 @@ def near_copies(docs: DataFrame, least: float = 0.8, recall: float = 0.95) -> Da
     bits in common are linked, each with chance ``recall`` or more.
     """
     prints = written(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")), "fingerprints")
+    return near_components(prints, least, recall).select("doc_id", "fingerprint", "component_id")
+
+
+def near_components(prints: DataFrame, least: float = 0.8, recall: float = 0.95) -> DataFrame:
+    """Add ``component_id`` to a written table with ``doc_id`` and ``fingerprint``, as ``near_copies`` finds it.
+
+    Every row stays, repeated ones too.  A null id names a component only if all its members are null.
+    """
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = connected_components(near_links(first.select("fingerprint"), least, recall)).withColumnRenamed("node", "fingerprint")
-    rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named_components(first, roots), "fingerprint")

@@ -109,7 +109,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> D
     runs = shared.withColumn("run", F.explode(_runs_around(min_lines)))
     place = _place("first")
     earliest = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(place.alias("place"), "before", "after")).alias("of")).where("n > 1")
-    earliest = earliest.select("run", F.col("of.place").alias("origin"), F.col("of.before").alias("was_before"), F.col("of.after").alias("was_after"))
+    # Written first, for the same reason as the places of long lines.
+    earliest = written(earliest.select("run", F.col("of.place").alias("origin"), F.col("of.before").alias("was_before"), F.col("of.after").alias("was_after")), "first-runs")
     later = runs.join(earliest, "run").where(place != F.col("origin"))
     grown = later.withColumn("left", _equal_from_start("before", "was_before")).withColumn("right", _equal_from_start("after", "was_after"))
     many = grown.where(F.col("left") + F.col("right") + 2 >= min_lines).select(

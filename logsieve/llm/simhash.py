@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.components import connected_components
+from logsieve.llm.components import connected_components, named_components
 from logsieve.llm.tables import written
 
 HALF = 32
@@ -118,9 +118,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 4) -> DataFrame:
     prints = written(docs.select("doc_id", simhash(F.col("text"), words_each).alias("fingerprint")), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = connected_components(near_links(first.select("fingerprint")))
-    rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    components = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(components, "root").select("fingerprint", "component_id")
+    named = named_components(first, roots.withColumnRenamed("node", "fingerprint"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

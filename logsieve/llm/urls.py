@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.llm.tables import written
+
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -55,6 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     hits = digests.withColumn("prefix", F.substring("digest", 1, 8)).join(named, "prefix").where("digest = rule_digest")
     strongest = F.struct(F.length("rule").alias("length"), "host_length", (F.col("rule_verdict") == "block").alias("blocks"), "rule", "rule_verdict")
     judged = hits.groupBy("host", "path").agg(F.max(strongest).alias("best")).select("host", "path", "best.rule", F.col("best.rule_verdict").alias("verdict"))
+    # Spark splits an address that most rows share only where no grouping is part of the join.
+    judged = written(judged, "judged-addresses")
     added = ("host", "path", "rule", "verdict")
     return rows.join(judged, ["host", "path"], "left").select(
         *[F.col("row").getField(c).alias(c) for c in pages.columns if c not in added],
