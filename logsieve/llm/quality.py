@@ -16,13 +16,13 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.tables import written
 
 ORDER = 4  # characters of a gram
-BLOCK = 1 << 25  # characters of texts that are scored together
+BLOCK = 40_000_000  # characters of texts that are scored together
 TOGETHER = 1 << 22  # characters whose grams are sorted at once
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -98,6 +98,15 @@ def counted_grams(texts: Iterable[str], order: int) -> pd.DataFrame:
     return pd.DataFrame([(h, gram, n) for h, (gram, n) in found.items()], columns=["hash", "gram", "n"])
 
 
+def gram_hash(gram: Column) -> Column:
+    """The hash of a gram, as ``grams`` gives it."""
+    @F.pandas_udf("long")
+    def of(found: pd.Series) -> pd.Series:
+        return pd.Series([grams(g, len(g))[-1] for g in found], dtype="int64")
+
+    return of(gram)
+
+
 def smoothed(counted: DataFrame, order: int) -> DataFrame:
     """Modified Kneser-Ney log probabilities of each gram's last character after the others.
 
@@ -144,12 +153,14 @@ def text_measures(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         found = [counted_grams(texts, order).assign(lang=None if pd.isna(lang) else lang) for lang, texts in group.groupby("lang", dropna=False)["text"]]
-        return pd.concat(found).assign(block=group["block"].iloc[0])[["block", "lang", "hash", "gram", "n"]]
-
-    asked = written(dealt.where("text > ''").groupBy("block").applyInPandas(count, "block long, lang string, hash long, gram string, n long"), "grams")
-    model = written(smoothed(asked.groupBy("lang", "gram").agg(F.sum("n").alias("n")), order), "model")
-    wanted = asked.select("block", F.col("lang").alias("of"), "hash", F.col("gram").alias("own"))
-    answers = wanted.join(model, F.col("lang").eqNullSafe(F.col("of")) & (F.col("gram") == F.col("own"))).select("block", "lang", "hash", F.col("log_p_elsewhere").cast("float").alias("log_p"))
+        return pd.concat(found).assign(block=group["block"].iloc[0])[["block", "lang", "gram", "n"]]
+
+    asked = written(dealt.where("text > ''").groupBy("block").applyInPandas(count, "block long, lang string, gram string, n long"), "grams")
+    log_p = F.round("log_p_elsewhere", 2).cast("float").alias("log_p")  # few different values take little room
+    model = written(smoothed(asked.groupBy("lang", "gram").agg(F.sum("n").alias("n")), order).select("lang", "gram", gram_hash(F.col("gram")).alias("hash"), log_p), "model")
+    wanted = asked.select("block", F.col("lang").alias("of"), F.col("gram").alias("own"))
+    answers = wanted.join(model, F.col("lang").eqNullSafe(F.col("of")) & (F.col("gram") == F.col("own"))).select("block", "lang", "hash", "log_p")
+    answers = written(answers, "answers")
 
     def measure(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         rows = []
