@@ -151,13 +151,16 @@ def near_links(prints: DataFrame, least: float = 0.8, recall: float = 0.95, crow
         rows = [np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, BITS // 8) for x in (a, b)]
         return pd.Series(likeness(*rows))
 
-    # Buckets stay small by chance if the bits grow with the logarithm of the fingerprints.
-    bits = max(8, prints.count().bit_length())
+    # Few meet by chance if the bits grow with the logarithm of the fingerprints.
+    bits = max(8, prints.count().bit_length() + 4)
     keys = _band_keys(bits, bands_for(bits, least, recall, meets=recall), 5)
     more = _band_keys(8, bands_for(8, least, recall), 6)
     inside = Window.partitionBy("key")
-    banded = prints.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
-    shared = written(banded.withColumn("least", F.min("fingerprint").over(inside)).withColumn("members", F.count("*").over(inside)).where("members > 1"), "buckets")
+    # Most are alone in their buckets, so hashes stand for the fingerprints until that is known.
+    banded = prints.select(F.xxhash64("fingerprint").alias("id"), F.explode(keys("fingerprint")).alias("key"))
+    met = written(banded.withColumn("members", F.count("*").over(inside)).where("members > 1"), "met")
+    named = met.join(prints.withColumn("id", F.xxhash64("fingerprint")), "id").drop("id")
+    shared = written(named.withColumn("least", F.min("fingerprint").over(inside)), "buckets")
     stars = written(shared.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct().where(alike("a", "b") >= least), "stars")
 
     roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
