@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.tables import written
 
-ORDER = 4  # characters of a gram
+ORDER = 3  # characters of a gram
 BLOCK = 40_000_000  # characters of texts that are scored together
 TOGETHER = 1 << 22  # characters whose grams are sorted at once
 SPACES = " \t\n\r\x0b\x0c"
