@@ -25,7 +25,7 @@ from logsieve.sinks import topics as topic_sink
 from logsieve.sources import logfiles
 from logsieve.sources.subscribe import subscribe
 from logsieve.sources.topics import TOPIC_COLUMNS, from_offsets, read_topic, read_topic_stream, spread_input
-from logsieve.streaming import live, once
+from logsieve.streaming import live, merged, once
 from logsieve.streaming import split_stream as S
 from logsieve.streaming.positions import TopicFolder
 
@@ -474,6 +474,19 @@ def atomic_output_and_offsets(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def merged_log_split(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Split a stream until it has caught up, while the small files of its batches are merged."""
+    work = run_dir(spark, "merged_split")
+    sink = merged.MergedFolder(os.path.join(work, "output"))
+    query = S.start_split_with_commits(
+        stream, sink, os.path.join(work, "checkpoint"), os.path.join(work, "ledger"), MAIN_GROUP, run_seq=1, available_now=True
+    )
+    merged.merge_while_running(spark, query, sink, every=5)
+    # Nothing else has read the folder yet.
+    sink.remove_replaced(spark, keep=0)
+    return merged.read_merged(spark, sink.sink_path)
+
+
 def live_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages that the live split sends for the main group, from its stored positions until it has caught up."""
     work = run_dir(spark, "live_split")
