@@ -1,6 +1,9 @@
 """Physical plans: one parse per message, no shuffle, no Python; restarts that skip what was read."""
 
+import pytest
+
 from logsieve.operators import delivery, offsets, parse, routes
+from logsieve.sinks.topics import write_topics
 from tests.helpers import topic_df
 
 
@@ -42,3 +45,17 @@ def test_restart_lets_the_scan_skip_what_was_read(spark, capsys, scratch):
     pushed = next(line for line in _physical_plan(rows, capsys).splitlines() if "PushedFilters" in line)
     assert "GreaterThanOrEqual(offset,7)" in pushed and "GreaterThanOrEqual(offset,9)" in pushed
     assert rows.count() == 3 + 1
+
+
+@pytest.mark.parametrize("write", [write_topics])
+def test_topics_are_written_without_sorting_the_rows(spark, scratch, write):
+    """What a task holds in memory must not grow with the rows that it writes."""
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = routes.split_logs(parse.parse_messages(topic_df(spark, ['{"common":{},"page":{},"start":{}}', "bad"] * 5)))
+    write(rows, f"{scratch}/topics")
+    assert spark.read.parquet(f"{scratch}/topics").count() == 15
+    # The plan of any further write of this session shows whether it sorts.
+    spark.sql(f"CREATE TABLE topics_by_name (value STRING, topic STRING) USING parquet PARTITIONED BY (topic) LOCATION '{scratch}/table'")
+    plan = spark.sql("EXPLAIN INSERT INTO topics_by_name SELECT string(id), string(id % 3) FROM range(9)").first()[0]
+    spark.sql("DROP TABLE topics_by_name")
+    assert "Execute InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
