@@ -4,6 +4,7 @@ import pytest
 
 from logsieve.operators import delivery, offsets, parse, routes
 from logsieve.sinks.topics import write_topics
+from logsieve.streaming.split_stream import FolderOutput
 from tests.helpers import topic_df
 
 
@@ -47,7 +48,13 @@ def test_restart_lets_the_scan_skip_what_was_read(spark, capsys, scratch):
     assert rows.count() == 3 + 1
 
 
-@pytest.mark.parametrize("write", [write_topics])
+def _write_batch(rows, path):
+    output = FolderOutput(path)
+    output.run = "r"
+    output(rows, 0)
+
+
+@pytest.mark.parametrize("write", [write_topics, _write_batch])
 def test_topics_are_written_without_sorting_the_rows(spark, scratch, write):
     """What a task holds in memory must not grow with the rows that it writes."""
     spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
