@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.sinks.topics import keep_topics_open, write_topics
 from logsieve.sources.topics import spread_input, stream_reader
 
 LINE_SCHEMA = "file_path STRING, line_no BIGINT, line STRING"
@@ -68,7 +69,7 @@ def append_to_topic(messages: DataFrame, topic_path: str) -> None:
     Offsets are a broker's to assign; offline, the source file and line keep
     each message's identity.
     """
-    messages.write.mode("append").partitionBy("topic").parquet(topic_path)
+    write_topics(messages, topic_path)
 
 
 def start_ingest_stream(spark: SparkSession, lines_path: str, topic_path: str, checkpoint_path: str):
@@ -78,6 +79,7 @@ def start_ingest_stream(spark: SparkSession, lines_path: str, topic_path: str, c
     a restart neither loses nor repeats lines.  Readers see the folder through
     the sink's log, so only this stream should write to it.
     """
+    keep_topics_open(spark)
     messages = lines_to_messages(read_lines_stream(spark, lines_path))
     return (
         messages.writeStream.format("parquet")
