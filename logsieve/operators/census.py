@@ -1,16 +1,23 @@
 """Every field that occurs in raw logs, at any depth, with the kinds of its values.
 
-A log is read as a variant, which needs no schema, and walked level by level in one
-expression: the objects and arrays of a level give the values of the next.  So each
-message is read once and leaves one small row for every different path and kind.
+Each message is read once and leaves the digest of its fields: what occurs in it, and
+how often.  Copies of a message are found by these small rows, so no text is ever
+shuffled.  What a digest stands for is noted when a task first meets it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions import jsonlog as J
+from logsieve.llm.tables import written
 from logsieve.operators.delivery import MESSAGE_IDENTITY
 from logsieve.operators.parse import message_text
 
@@ -23,43 +30,71 @@ READ_FIELDS = {
     "actions[].": "action_id item item_type ts",
     "start.": "entry loading_time open_ad_id open_ad_ms open_ad_skip_ms",
 }
-# Kind of a value by the start of its type in Spark; all other types are numbers.
-_KIND = """CASE regexp_extract(schema_of_variant(v.value), '^[A-Z]+', 0) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-    WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+FIELDS = "array<struct<path:string,kind:string,times:bigint>>"
+FIELDS_TYPE = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("times", pa.int64())]))
+# Digests that a task remembers; it notes the fields of those that it has forgotten again.
+REMEMBERED = 100_000
+
 
-_FOUND = "ARRAY<STRUCT<path: STRING, kind: STRING>>"
-_MEMBERS = """transform(map_entries(CAST(o.value AS MAP<STRING, VARIANT>)),
-    m -> named_struct('path', if(o.path = '', m.key, o.path || '.' || m.key), 'value', m.value))"""
-_ELEMENTS = "transform(CAST(o.value AS ARRAY<VARIANT>), e -> named_struct('path', o.path || '[]', 'value', e))"
-# One level: its values with their kinds, of which those with values of their own stay open.
-_LEVEL = f"""transform(flatten(transform(seen.open, o -> if(o.kind = 'array', {_ELEMENTS}, {_MEMBERS}))),
-    v -> named_struct('path', v.path, 'value', v.value, 'kind', {_KIND}))"""
-_NEXT = f"""transform(array({_LEVEL}), level -> named_struct(
-    'found', concat(seen.found, transform(level, v -> named_struct('path', v.path, 'kind', v.kind))),
-    'open', filter(level, v -> v.kind IN ('object', 'array'))))[0]"""
+def fields_of(log: dict) -> Counter:
+    """How often each path and kind occurs in a log."""
+    found, open_values = [], [("", log)]
+    for path, value in open_values:
+        if type(value) is dict:
+            prefix = path and path + "."
+            inner = [(prefix + name, v) for name, v in value.items()]
+        else:
+            path += "[]"
+            inner = [(path, v) for v in value]
+        for pair in inner:
+            kind = type(pair[1])
+            found.append((pair[0], kind))
+            if kind is dict or kind is list:
+                open_values.append(pair)
+    return Counter(found)
 
 
-def _walk(text: str) -> Column:
-    """Path and kind of every value in a JSON object; it has no more levels than opening brackets."""
-    root = f"array(named_struct('path', '', 'value', try_parse_json({text}), 'kind', 'object'))"
-    levels = f"sequence(1, length({text}) - length(translate({text}, '{{[', '')))"
-    return F.expr(f"aggregate({levels}, named_struct('found', CAST(array() AS {_FOUND}), 'open', {root}), "
-                  f"(seen, level_no) -> if(size(seen.open) = 0, seen, {_NEXT}), seen -> seen.found)")
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text of each message by its digest, with the fields if the digest is new."""
+    known: dict[frozenset, bytes] = {}
+    # Only the kind of a number counts, and a float has no limit of digits.
+    load = json.JSONDecoder(parse_int=float).decode
+    for batch in batches:
+        digests, fields = [], []
+        for text in batch.column("text").to_pylist():
+            counted = frozenset(fields_of(load(text)).items())
+            digest, new = known.get(counted), None
+            if digest is None:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                times = Counter()
+                for (path, kind), n in counted:
+                    # Half of a surrogate pair is no character.
+                    times[path.encode("utf-8", "replace").decode(), KINDS.get(kind, "number")] += n
+                new = [{"path": path, "kind": kind, "times": n} for (path, kind), n in sorted(times.items())]
+                digest = known[counted] = blake2b(json.dumps(new).encode(), digest_size=16).digest()
+            digests.append(digest)
+            fields.append(new)
+        columns = [batch.column(c) for c in MESSAGE_IDENTITY] + [pa.array(digests, pa.binary()), pa.array(fields, FIELDS_TYPE)]
+        yield pa.RecordBatch.from_arrays(columns, [*MESSAGE_IDENTITY, "digest", "fields"])
 
 
 def field_census(topic_df: DataFrame) -> DataFrame:
     """Paths and kinds of all logs that are one complete JSON object, copies of a message counted once.
 
     Names are joined with ``.``, and ``[]`` stands for the elements of an array.  If an
-    object repeats a name, its last value counts; the session setting
-    ``spark.sql.variant.allowDuplicateKeys`` must be true for such logs to be read.
+    object repeats a name, its last value counts.
     """
     text = F.col("text")
-    messages = topic_df.select(*MESSAGE_IDENTITY, message_text(topic_df).alias("text")).distinct()
-    values = messages.where(J.is_whole(text) & F.json_object_keys(text).isNotNull()).select(_walk("text").alias("values"))
-    times = F.transform(F.array_distinct("values"), lambda d: F.struct(
-        d["path"].alias("path"), d["kind"].alias("kind"), F.size(F.filter("values", lambda v: v == d)).cast("bigint").alias("times")))
-    # The walk is done once, before its result is used for the fields and for their numbers.
-    fields = values.select(F.explode(F.array("values")).alias("values")).select(F.inline(times))
-    read = [prefix + name for prefix, names in READ_FIELDS.items() for name in names.split()]
-    return fields.groupBy("path", "kind").agg(F.sum("times").alias("occurrences"), F.count("*").alias("messages")).withColumn("is_read", F.col("path").isin(read))
+    messages = topic_df.select(*MESSAGE_IDENTITY, message_text(topic_df).alias("text"))
+    whole = messages.where(J.is_whole(text) & F.json_object_keys(text).isNotNull())
+    identity = ", ".join(f"{c} {topic_df.schema[c].dataType.simpleString()}" for c in MESSAGE_IDENTITY)
+    read = written(whole.mapInArrow(_digests, f"{identity}, digest binary, fields {FIELDS}"), "census")
+    held = read.groupBy(*MESSAGE_IDENTITY).agg(F.min("digest").alias("digest")).groupBy("digest").agg(F.count("*").alias("messages"))
+    noted = read.where("fields IS NOT NULL").select("digest", "fields").dropDuplicates(["digest"])
+    fields = held.join(noted, "digest").select("messages", F.inline("fields"))
+    is_read = [prefix + name for prefix, names in READ_FIELDS.items() for name in names.split()]
+    return fields.groupBy("path", "kind").agg(
+        F.sum(F.col("times") * F.col("messages")).alias("occurrences"), F.sum("messages").alias("messages")
+    ).withColumn("is_read", F.col("path").isin(is_read))

@@ -143,7 +143,6 @@ def walk(value, path=""):
 
 
 def test_field_census(spark, messages, topic):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     twice = '{"n":{"m":1,"m":2}}'
     times, holders = Counter(), Counter()
     for text in [*messages.values(), twice]:
@@ -156,3 +155,11 @@ def test_field_census(spark, messages, topic):
     assert {r["path"] for r in got if r["is_read"]} >= {"common", "common.mid", "displays[].order", "actions[]", "start.entry"}
     assert not any(r["is_read"] for r in got if r["path"].startswith("err."))
     assert ("err.a.b[][].c", "null") in times
+
+
+def test_field_census_counts_a_message_once(spark):
+    """Texts that come under one offset are one message; the others share their fields."""
+    rows = topic_rows(['{"a":[1,2]}', '{"a":[3,4]}', '{"a":[5,6]}'])
+    again = (*rows[0][:1], bytearray(b'{"a":[7,8]}'), *rows[0][2:])
+    got = census.field_census(spark.createDataFrame([*rows, again], TOPIC_SCHEMA)).collect()
+    assert {(r["path"], r["kind"]): (r["occurrences"], r["messages"]) for r in got} == {("a", "array"): (3, 3), ("a[]", "number"): (6, 3)}
