@@ -168,6 +168,8 @@ def test_commits_chain_across_a_hole_at_a_batch_boundary(spark, scratch):
     _land(spark, folder, rows, "a")
     later = [(None, bytearray(b"{}"), "ODS_BASE_LOG", 0, 8 + i, rows[0][5], 0) for i in range(2)]
     _land(spark, folder, later, "b")
+    # Files that land within one tick of the clock may be read in any order.
+    _age(folder, "a", 100)
     sink, ledger, ckpt = (os.path.join(scratch, x) for x in ("sink", "ledger", "ckpt"))
     stream = read_topic_stream(spark, folder, max_files_per_trigger=1)
     S.run_to_completion(S.start_split_with_commits(stream, sink, ckpt, ledger, "G", 1, TopicFolder(folder, "0 minutes"), available_now=True))
@@ -289,3 +291,20 @@ def test_new_checkpoint_keeps_the_published_rows(spark, scratch):
 def test_ranges_of_seen_offsets():
     firsts, lasts = once.merge_ranges(np.array([5, 1, 9, 2]), np.array([7, 1, 9, 4]))
     assert (firsts.tolist(), lasts.tolist()) == ([1, 9], [7, 9])
+
+
+def test_a_batch_of_one_file_is_split_by_all_cores(spark, scratch, topic_dir):
+    tasks = []
+
+    class Output:
+        written = None
+
+        def begin(self, spark, checkpoint_path):
+            pass
+
+        def __call__(self, rows, epoch_id):
+            tasks.append(rows.rdd.getNumPartitions())
+
+    stream = read_topic_stream(spark, topic_dir[0], max_files_per_trigger=1)
+    S.run_to_completion(S.start_split_with_commits(stream, Output(), f"{scratch}/ckpt", f"{scratch}/ledger", "G", 1, available_now=True))
+    assert len(tasks) == 3 and min(tasks) >= spark.sparkContext.defaultParallelism
