@@ -26,7 +26,8 @@ from logsieve.llm.tables import written
 
 BITS = 256
 CHUNK, LONGEST = 512, 2048  # usual and greatest characters of a chunk
-CROWD = 4096  # members of a bucket up to which all that are still apart are compared
+CROWD = 8  # others that a member of a bucket is compared with, on average, before more bits part them
+PAIR_WORK = 4  # keys of bands that cost as much as a comparison: a pair carries two fingerprints
 SAMPLED = 4  # every so many steps of a walk give a bit
 _RANDOM = np.random.default_rng(2021)
 MOVES = _RANDOM.integers(0, 2, (3 * LONGEST, 256), dtype=np.int32)
@@ -143,35 +144,49 @@ def near_links(prints: DataFrame, least: float = 0.8, recall: float = 0.95, crow
 
     Each such pair is linked, directly or over others, with chance ``recall`` or
     more.  Members of a bucket are compared with its smallest one first, and then
-    all that are still in different components with each other.  Buckets with more
-    than ``crowd`` of these are split by further bits, in enough ways to keep the recall.
+    all that are still in different components with each other.  Where a member
+    would meet more than ``crowd`` others on average, all members go into new bands
+    of more bits instead, in enough of them to keep the recall, unless to compare
+    them is less work.  So comparisons do not grow with the square of a large group.
     """
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         rows = [np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(-1, BITS // 8) for x in (a, b)]
         return pd.Series(likeness(*rows))
 
-    # Few meet by chance if the bits grow with the logarithm of the fingerprints.
-    bits = max(8, prints.count().bit_length() + 4)
-    keys = _band_keys(bits, bands_for(bits, least, recall, meets=recall), 5)
-    more = _band_keys(8, bands_for(8, least, recall), 6)
     inside = Window.partitionBy("key")
-    # Most are alone in their buckets, so hashes stand for the fingerprints until that is known.
-    banded = prints.select(F.xxhash64("fingerprint").alias("id"), F.explode(keys("fingerprint")).alias("key"))
-    met = written(banded.withColumn("members", F.count("*").over(inside)).where("members > 1"), "met")
-    named = met.join(prints.withColumn("id", F.xxhash64("fingerprint")), "id").drop("id")
-    shared = written(named.withColumn("least", F.min("fingerprint").over(inside)), "buckets")
-    stars = written(shared.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct().where(alike("a", "b") >= least), "stars")
 
+    def buckets(left: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:
+        # Most are alone in their buckets, so hashes stand for the fingerprints until that is known.
+        banded = left.select(F.xxhash64("fingerprint").alias("id"), F.explode(_band_keys(bits, bands, seed)("fingerprint")).alias("key"))
+        met = written(banded.withColumn("members", F.count("*").over(inside)).where("members > 1").drop("members"), "met")
+        return met.join(left.withColumn("id", F.xxhash64("fingerprint")), "id").drop("id")
+
+    # Few meet by chance if the bits grow with the logarithm of the fingerprints.
+    bits, seed, missed = max(8, prints.count().bit_length() + 4), 5, 1 - recall
+    shared = written(buckets(prints, bits, bands_for(bits, least, recall, meets=recall), seed).withColumn("least", F.min("fingerprint").over(inside)), "buckets")
+    stars = written(shared.where("least < fingerprint").select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct().where(alike("a", "b") >= least), "stars")
     roots = connected_components(stars).withColumnRenamed("node", "fingerprint")
     rooted = shared.select("key", "fingerprint").join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    split = rooted.withColumn("split", F.min("root").over(inside) < F.max("root").over(inside)).withColumn("members", F.count("*").over(inside))
-    apart = written(split.where("split").drop("split"), "apart")
-    crowded = apart.where(F.col("members") > crowd).select("key", "fingerprint", "root", F.explode(more("fingerprint")).alias("second"))
-    members = apart.where(F.col("members") <= crowd).select("key", F.lit(-1).cast("long").alias("second"), "fingerprint", "root").union(crowded.select("key", "second", "fingerprint", "root"))
-    other = members.select("key", "second", F.col("fingerprint").alias("b"), F.col("root").alias("other"))
-    met = members.withColumnRenamed("fingerprint", "a").join(other, ["key", "second"]).where("root < other").select("a", "b").distinct()
-    return stars.union(met.where(alike("a", "b") >= least))
+    links, again = stars, True
+    while again:
+        others = F.count("*").over(inside) - F.count("*").over(Window.partitionBy("key", "root"))
+        apart = written(rooted.withColumn("others", others).where("others > 0").withColumn("crowding", F.avg("others").over(inside)), "apart")
+        # The next bands may miss an eighth of what these may, so that all together keep the recall.
+        bits, seed, missed = bits + 8, seed + 1, missed / 8
+        bands = bands_for(bits, least, 1 - missed)
+        crowded = F.col("crowding") > crowd
+        meetings, members = apart.where(crowded).agg(F.coalesce(F.sum("others"), F.lit(0)), F.countDistinct("fingerprint")).first()
+        # Keys are longs: the number of the band stands above its bits.
+        again = members * bands < meetings // 2 * PAIR_WORK and bits + bands.bit_length() < 64
+        near = apart.where(~crowded) if again else apart
+        other = near.select("key", F.col("fingerprint").alias("b"), F.col("root").alias("other"))
+        pairs = near.select("key", F.col("fingerprint").alias("a"), "root").join(other, "key").where("root < other").select("a", "b").distinct()
+        links = links.union(pairs.where(alike("a", "b") >= least))
+        if again:
+            links = written(links, "links")
+            rooted = buckets(written(apart.where(crowded).select("fingerprint", "root").distinct(), "crowded"), bits, bands, seed)
+    return links
 
 
 def near_copies(docs: DataFrame, least: float = 0.8, recall: float = 0.95) -> DataFrame:

@@ -162,3 +162,23 @@ def test_near_copies_are_found_at_the_threshold(spark, monkeypatch):
     assert sum(got[1000 + i] == i for i in range(200)) >= 180 and all(got[i] == i for i in range(200))
     crowded = groups(connected_components(editprints.near_links(df.select(df.text.alias("fingerprint")), crowd=2)).collect())
     assert len(crowded) >= 180 and all(len(g) == 2 for g in crowded)
+
+
+def test_comparisons_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Made-up fingerprints of one large group: most are too far from each other for a link, 100 have a near copy."""
+    def counted(a, b, plain=editprints.likeness, compared=spark.sparkContext.accumulator(0)):
+        compared.add(len(a))
+        return plain(a, b)
+
+    monkeypatch.setattr(editprints, "likeness", counted)
+    compared, rng, counts = counted.__defaults__[1], random.Random(15), []
+    changed = lambda x, n: x ^ sum(1 << bit for bit in rng.sample(range(256), n))
+    for size in (1000, 4000):
+        centre, before = rng.getrandbits(256), compared.value
+        group = [changed(centre, 35) for _ in range(size)]
+        near = [(f"{x:064x}", f"{changed(x, 25):064x}") for x in group[:100]]
+        df = spark.createDataFrame([(f"{x:064x}",) for x in group] + [(b,) for _, b in near], "fingerprint string")
+        root = dict(connected_components(editprints.near_links(df, least=0.9)).collect())
+        assert sum(root.get(a, a) == root.get(b, b) for a, b in near) >= 90
+        counts.append(compared.value - before)
+    assert counts[1] < 8 * counts[0], counts
